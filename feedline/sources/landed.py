@@ -65,12 +65,14 @@ def bind_records(
     names: list[str],
     keep: tuple[str, ...] = (),
     distinct_records: bool = True,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Bind each record's raw fields to its file's normalised header names.
 
     Returns ``file_id, row_no, *keep, *names`` with every named value a string (NULL
     when the file lacks the name, the record is short, or the field is empty).  ``keep``
-    lists register columns to carry (``landed_at``, ``path``, ...).
+    lists register columns to carry (``landed_at``, ``path``, ...) and ``carry`` record
+    columns (``fields``).
 
     ``distinct_records`` collapses a ``(file_id, row_no)`` stored more than once; such
     copies are identical, so callers that pick one row per key anyway may skip it.
@@ -82,6 +84,7 @@ def bind_records(
         "file_id",
         "row_no",
         *keep,
+        *carry,
         *[field_at(F.col("fields"), F.col(position_column(n))).alias(n) for n in names],
     )
     if distinct_records:
