@@ -158,3 +158,12 @@ def orders_quality_gate(spark: SparkSession, tables_dir: str, output: str | None
     if result.where(~F.col("passed")).isEmpty():
         replace_table(rows, output or new_run_dir(spark, "orders_silver"))
     return result
+
+
+def export_revenue_csv(spark: SparkSession, tables_dir: str, sink: str | None = None) -> DataFrame:
+    """Publish the gold revenue table as headed CSV in a new sink folder; returns the
+    folder read back as text."""
+    from feedline.plans.landing import export_revenue_csv as export
+
+    gold = revenue.revenue_by_customer(silver_rows(spark, tables_dir, ORDERS))
+    return export(gold, sink or new_run_dir(spark, "revenue_export"))
