@@ -165,7 +165,11 @@ def named_values(records: DataFrame, files: DataFrame) -> DataFrame:
     exploded = joined.select("file_id", "row_no", "fields", F.explode("slots").alias("slot"))
     value = F.try_element_at(F.col("fields"), F.col("slot.pos"))
     return exploded.select(
-        "file_id", "row_no", F.col("slot.name").alias("column_name"), F.when(value != "", value).alias("value")
+        "file_id",
+        "row_no",
+        F.col("slot.name").alias("column_name"),
+        F.when(value != "", value).alias("value"),
+        F.col("slot.pos").alias("pos"),
     )
 
 
