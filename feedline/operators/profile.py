@@ -63,13 +63,14 @@ def utc_text(ts: Column) -> Column:
     """An instant as 'yyyy-mm-dd hh:mm:ss' in UTC, whatever the session time zone."""
     seconds = F.unix_seconds(ts)
     of_day = F.pmod(seconds, F.lit(86400))
-    return F.format_string(
+    text = F.format_string(
         "%s %02d:%02d:%02d",
         utc_date(ts).cast("string"),
         (of_day / 3600).cast("int"),
         (F.pmod(of_day, F.lit(3600)) / 60).cast("int"),
         F.pmod(of_day, F.lit(60)).cast("int"),
     )
+    return F.when(ts.isNotNull(), text)
 
 
 def as_text(value: Column, data_type: str) -> Column:

@@ -14,7 +14,7 @@ from feedline.operators.silver import typed_records
 from feedline.sources.landed import feed_files, feed_records
 from feedline.sources.tables import new_run_dir
 
-DEFAULT_BATCH_FILES = 200
+DEFAULT_BATCH_FILES = 500
 
 
 def _typed_for(spark: SparkSession, tables_dir: str, contract: Contract):

@@ -27,6 +27,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer input splits than there are
+    task slots (a table stored as one large row group reads in one task).
+
+    Record binding and casting are CPU-bound per row, so a round-robin exchange of the
+    raw rows pays for itself there.  Large inputs already split into at least as many
+    partitions as slots and are left as they are, without an extra shuffle."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def feed_files(spark: SparkSession, tables_dir: str, feed: str | None = None) -> DataFrame:
     files = read_table(spark, tables_dir, "feed_files")
     if feed is not None:
@@ -35,7 +48,7 @@ def feed_files(spark: SparkSession, tables_dir: str, feed: str | None = None) ->
 
 
 def feed_records(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
-    return read_table(spark, tables_dir, RECORD_TABLES[feed])
+    return spread(read_table(spark, tables_dir, RECORD_TABLES[feed]))
 
 
 def position_column(name: str) -> str:
