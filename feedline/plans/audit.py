@@ -13,7 +13,7 @@ from feedline.operators import audit, profile
 from feedline.operators.conform import conform_typed
 from feedline.plans.retail import silver_rows, typed_feed_records
 from feedline.sources.landed import bind_records, feed_files, feed_records, read_table
-from feedline.sources.tables import new_run_dir, replace_table
+from feedline.sources.tables import new_run_dir, store_table
 
 FEEDS = (ORDERS, CUSTOMERS, PAYMENTS)
 
@@ -110,8 +110,8 @@ def orders_quarantine(
     classified = text.withColumn("reasons", audit.quarantine_reasons(text, ORDERS, QUARANTINE_CHECKED))
     quarantined = classified.where(F.size("reasons") > 0).select("file_id", "row_no", "reasons", "fields")
     clean = audit.typed_from_cleansed(classified.where(F.size("reasons") == 0), ORDERS)
-    replace_table(conform_typed(clean, ORDERS), silver_output or new_run_dir(spark, "orders_silver_clean"))
-    return replace_table(quarantined, quarantine_output or new_run_dir(spark, "orders_quarantine"))
+    store_table(conform_typed(clean, ORDERS), silver_output or new_run_dir(spark, "orders_silver_clean"))
+    return store_table(quarantined, quarantine_output or new_run_dir(spark, "orders_quarantine"))
 
 
 def file_header_report(spark: SparkSession, tables_dir: str) -> DataFrame:

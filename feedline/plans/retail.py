@@ -15,7 +15,7 @@ from feedline.contracts import CUSTOMERS, ORDERS, PAYMENTS, Contract
 from feedline.operators import integrity, quality, revenue
 from feedline.operators.silver import silver, typed_records
 from feedline.sources.landed import feed_files, feed_records
-from feedline.sources.tables import new_run_dir, replace_table
+from feedline.sources.tables import new_run_dir, store_table
 
 
 def silver_rows(spark: SparkSession, tables_dir: str, contract: Contract) -> DataFrame:
@@ -34,7 +34,7 @@ def typed_feed_records(
 
 def store_silver(spark: SparkSession, tables_dir: str, contract: Contract, output: str | None) -> DataFrame:
     location = output or new_run_dir(spark, f"{contract.feed}_silver")
-    return replace_table(silver_rows(spark, tables_dir, contract), location)
+    return store_table(silver_rows(spark, tables_dir, contract), location)
 
 
 def orders_silver(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -56,7 +56,7 @@ def revenue_by_customer(spark: SparkSession, tables_dir: str, output: str | None
     """Gold: revenue and distinct orders per customer, stored, returned sorted."""
     gold = revenue.revenue_by_customer(silver_rows(spark, tables_dir, ORDERS))
     location = output or new_run_dir(spark, "revenue_by_customer")
-    stored = replace_table(gold, location)
+    stored = store_table(gold, location)
     return stored.orderBy(F.col("customer_id").asc_nulls_first())
 
 
@@ -156,7 +156,7 @@ def orders_quality_gate(spark: SparkSession, tables_dir: str, output: str | None
     ]
     result = quality.report(rows, rules).checkpoint()
     if result.where(~F.col("passed")).isEmpty():
-        replace_table(rows, output or new_run_dir(spark, "orders_silver"))
+        store_table(rows, output or new_run_dir(spark, "orders_silver"))
     return result
 
 

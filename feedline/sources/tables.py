@@ -30,13 +30,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return posixpath.join(shared_dir(spark), f"feedline-{label}-{uuid.uuid4().hex[:12]}")
 
 
-def replace_table(df: DataFrame, location: str, fmt: str = "parquet") -> DataFrame:
-    """Replace the table at ``location`` (rows and schema) and return it read back.
+def store_table(df: DataFrame, location: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` as a table at ``location`` and return it read back.
 
-    Reading back cuts the lineage, so later steps start from the stored rows.  A table
-    cannot be overwritten from itself; callers write each layer to its own location.
+    The location must not exist yet: tables are written once, to fresh folders, and a
+    new version of a table is a new folder (see :func:`save_catalog_table`), so no job
+    ever deletes stored data.  Reading back cuts the lineage, so later steps start from
+    the stored rows.
     """
-    df.write.mode("overwrite").format(fmt).save(location)
+    df.write.mode("errorifexists").format(fmt).save(location)
     return df.sparkSession.read.format(fmt).load(location)
 
 
@@ -45,16 +47,22 @@ def save_catalog_table(
 ) -> DataFrame:
     """Replace ``catalog.schema.table`` (rows and schema), creating the schema if absent.
 
-    Names go through ``IDENTIFIER(...)`` so they are never spliced into SQL text.  With
-    ``location`` set, the table is external at that path, which makes a rerun from a new
-    session replace it rather than fail on a leftover folder.
+    The rows are written once to a fresh folder (``location``, or a new folder in the
+    shared checkpoint folder), then the catalog entry is pointed at it: an earlier
+    version's external table entry is dropped (its files stay where they are) and the
+    table is registered again.  Names go through ``IDENTIFIER(...)`` so they are never
+    spliced into SQL text.  A managed table of the same name is refused, since dropping
+    it would delete its data.
     """
     spark = df.sparkSession
     namespace = f"{catalog}.{schema}" if catalog else schema
     spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:ns)", args={"ns": namespace})
     name = f"{namespace}.{table}"
-    writer = df.write.mode("overwrite").format(fmt)
-    if location is not None:
-        writer = writer.option("path", location)
-    writer.saveAsTable(name)
+    target = location or new_run_dir(spark, f"{schema}_{table}")
+    df.write.mode("errorifexists").format(fmt).save(target)
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table; refusing to replace it")
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": name})
+    spark.catalog.createTable(name, path=target, source=fmt)
     return spark.table(name)

@@ -2,9 +2,9 @@
 
 All three read a folder as a stream of new files (the file source records every file
 it has handed out in its checkpoint, so a restarted query neither skips nor re-reads a
-file) and process each micro-batch in ``foreachBatch``.  Every batch writes its output
-under ``batch_id=<id>`` with dynamic partition overwrite: if a batch is replayed after a
-failure, its rows replace the earlier attempt's instead of being appended twice.  Runs
+file) and process each micro-batch in ``foreachBatch``.  Every batch writes its output once and
+commits it in a log (``feedline.streaming.batches``): a batch replayed after a failure
+finds its commit and is not written twice, and nothing is ever overwritten.  Runs
 use ``availableNow``: process everything present, in file-modification order, then stop.
 """
 
@@ -15,7 +15,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from feedline.contracts import ORDERS
 from feedline.functions.text import empty_as_null, normalize_header
@@ -23,6 +22,7 @@ from feedline.operators.incremental import latest_per_key
 from feedline.operators.revenue import revenue_by_customer
 from feedline.operators.silver import typed_records
 from feedline.sources import csv_landing
+from feedline.streaming.batches import latest_before, read_committed, write_once
 
 RECORD_SCHEMA = "file_id long, row_no long, fields array<string>"
 # Landing folders keep files for a long time; the file source must not skip a file for
@@ -30,23 +30,6 @@ RECORD_SCHEMA = "file_id long, row_no long, fields array<string>"
 MAX_FILE_AGE = "36500d"
 
 
-def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(table)
-    )
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(
         availableNow=True
@@ -93,10 +76,10 @@ def bronze_stream(
                 for i, c in enumerate(columns)
             ],
         )
-        _write_batch(bound, table, batch_id)
+        write_once(bound, table, batch_id)
 
     _run(stream, handle, posixpath.join(state, "checkpoint"))
-    out = _read_or_none(spark, table)
+    out = read_committed(spark, table)
     if out is None:
         return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in ["source_path", *columns]))
     return out.drop("batch_id")
@@ -131,7 +114,7 @@ def revenue_stream(
         new = typed_records(batch_files, batch, ORDERS, keep=("landed_at",), distinct=False).where(
             F.col("order_id").isNotNull()
         )
-        old_silver = _snapshot_before(spark, silver_path, batch_id)
+        old_silver = latest_before(spark, silver_path, batch_id)
         combined = new.select("order_id", "landed_at", "file_id", "row_no", *payload)
         if old_silver is not None:
             combined = old_silver.unionByName(combined)
@@ -143,33 +126,19 @@ def revenue_stream(
         touched = touched.distinct().checkpoint()
         same_customer = merged["customer_id"].eqNullSafe(touched["customer_id"])
         fresh = revenue_by_customer(merged.join(touched, same_customer, "left_semi"))
-        gold = _snapshot_before(spark, gold_path, batch_id)
+        gold = latest_before(spark, gold_path, batch_id)
         if gold is not None:
             fresh = gold.join(touched, gold["customer_id"].eqNullSafe(touched["customer_id"]), "left_anti").unionByName(fresh)
-        _write_batch(merged, silver_path, batch_id)
-        _write_batch(fresh, gold_path, batch_id)
+        write_once(merged, silver_path, batch_id)
+        write_once(fresh, gold_path, batch_id)
 
     _run(record_stream(spark, records_folder, files_per_batch), handle, posixpath.join(state, "checkpoint"))
-    gold = _snapshot_before(spark, gold_path, None)
+    gold = latest_before(spark, gold_path, None)
     if gold is None:
         return spark.createDataFrame([], "customer_id int, total_revenue double, order_count bigint")
     return gold.orderBy(F.col("customer_id").asc_nulls_first())
 
 
-def _snapshot_before(spark: SparkSession, table: str, batch_id: int | None) -> DataFrame | None:
-    """The latest snapshot partition of ``table`` written before ``batch_id`` (or the
-    latest of all when None).  Snapshots are kept per batch so a replayed batch
-    rebuilds from the same input."""
-    stored = _read_or_none(spark, table)
-    if stored is None:
-        return None
-    earlier = stored if batch_id is None else stored.where(F.col("batch_id") < batch_id)
-    latest = earlier.agg(F.max("batch_id")).first()[0]
-    if latest is None:
-        return None
-    return stored.where(F.col("batch_id") == latest).drop("batch_id")
-
-
 def daily_watermarked_stream(
     spark: SparkSession, records_folder: str, files: DataFrame, state: str, delay_days: int = 3, files_per_batch: int = 50
 ) -> DataFrame:
@@ -186,7 +155,7 @@ def daily_watermarked_stream(
         batch_files = files.join(batch.select("file_id").distinct(), "file_id", "left_semi")
         typed = typed_records(batch_files, batch, ORDERS, keep=("landed_at",)).where(F.col("order_date").isNotNull())
         typed = typed.checkpoint()
-        carried = _read_or_none(spark, max_path)
+        carried = read_committed(spark, max_path)
         prior = None
         if carried is not None:
             prior = carried.where(F.col("batch_id") < batch_id).agg(F.max("max_date")).first()[0]
@@ -199,13 +168,13 @@ def daily_watermarked_stream(
         flagged = typed.join(marks, "file_id").withColumn(
             "late", F.coalesce(F.col("order_date") < F.col("watermark"), F.lit(False))
         )
-        _write_batch(flagged.where(~F.col("late")).select("order_date", "order_id"), on_time_path, batch_id)
-        _write_batch(flagged.where(F.col("late")).select("file_id", "row_no", "order_id", "order_date", "watermark"), late_path, batch_id)
-        _write_batch(typed.agg(F.max("order_date").alias("max_date")), max_path, batch_id)
+        write_once(flagged.where(~F.col("late")).select("order_date", "order_id"), on_time_path, batch_id)
+        write_once(flagged.where(F.col("late")).select("file_id", "row_no", "order_id", "order_date", "watermark"), late_path, batch_id)
+        write_once(typed.agg(F.max("order_date").alias("max_date")), max_path, batch_id)
 
     _run(record_stream(spark, records_folder, files_per_batch), handle, posixpath.join(state, "checkpoint"))
-    on_time = _read_or_none(spark, on_time_path)
-    late = _read_or_none(spark, late_path)
+    on_time = read_committed(spark, on_time_path)
+    late = read_committed(spark, late_path)
     if on_time is None:
         return spark.createDataFrame([], "order_date date, records bigint, orders bigint, late_records bigint")
     counts = on_time.groupBy("order_date").agg(
