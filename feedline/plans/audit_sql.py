@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the audit and profiling jobs, over the landed
+"""Expected-result SQL (DuckDB dialect) for the audit and profiling jobs, over the landed
 tables registered as views under their own names."""
 
 from __future__ import annotations

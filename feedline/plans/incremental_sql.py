@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the incremental jobs: the tables they must hold
+"""Expected-result SQL (DuckDB dialect) for the incremental jobs: the tables they must hold
 after every landed file has been merged, computed in one pass."""
 
 from __future__ import annotations

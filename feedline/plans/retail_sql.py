@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the retail jobs, used by the tests as an
+"""Expected-result SQL (DuckDB dialect) for the retail jobs, used by the tests as an
 independent statement of what each job returns.
 
 The SQL runs over the landed tables registered as views under their own names

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the copy-verification jobs, over the listings
+"""Expected-result SQL (DuckDB dialect) for the copy-verification jobs, over the listings
 registered as views ``source_objects`` and ``sink_objects``."""
 
 VERIFY_COPY_SQL = """

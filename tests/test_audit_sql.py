@@ -1,4 +1,4 @@
-"""Audit jobs match their reference SQL on the landed sample tables, clean and odd."""
+"""Audit jobs match their expected-result SQL on the landed sample tables, clean and odd."""
 
 import pytest
 
@@ -9,6 +9,6 @@ from tests.compare import assert_same_rows, duckdb_over
 
 @pytest.mark.parametrize("which", ["tables_dir", "odd_dir"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference(spark, request, which, name):
+def test_matches_expected_sql(spark, request, which, name):
     tables = request.getfixturevalue(which)
     assert_same_rows(getattr(audit, name)(spark, tables), duckdb_over(tables), QUERIES[name])

@@ -10,8 +10,8 @@ def orders(spark, values):
     return spark.createDataFrame(values, "order_id int, unit_price double")
 
 
-def test_reference_rows_pass(spark):
-    # three orders: ids 1, 2 and an exact copy of 1
+def test_sample_orders_pass(spark):
+    # made-up orders: ids 1, 2 and an exact copy of 1
     df = orders(spark, [(1, 10.0), (2, 5.5), (1, 10.0)])
     report = {r.rule: r for r in quality.report(df, [quality.not_null("order_id"), quality.non_negative("unit_price")]).collect()}
     assert report["order_id_not_null"].passed and report["unit_price_non_negative"].passed

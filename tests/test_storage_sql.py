@@ -1,4 +1,4 @@
-"""Copy-verification jobs match their reference SQL, on clean and odd listings."""
+"""Copy-verification jobs match their expected-result SQL, on clean and odd listings."""
 
 import pytest
 
@@ -9,7 +9,7 @@ from tests.compare import assert_same_rows, duckdb_over
 
 @pytest.mark.parametrize("which", ["tables_dir", "odd_dir"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference(spark, request, which, name):
+def test_matches_expected_sql(spark, request, which, name):
     tables = request.getfixturevalue(which)
     assert_same_rows(getattr(storage, name)(spark, tables), duckdb_over(tables), QUERIES[name])
 
