@@ -1,6 +1,6 @@
 """Structured Streaming jobs over landing folders.
 
-All three read a folder as a stream of new files (the file source records every file
+Both read a folder as a stream of new files (the file source records every file
 it has handed out in its checkpoint, so a restarted query neither skips nor re-reads a
 file) and process each micro-batch in ``foreachBatch``.  Every batch writes its output once and
 commits it in a log (``feedline.streaming.batches``): a batch replayed after a failure
@@ -18,11 +18,9 @@ from pyspark.sql import functions as F
 
 from feedline.contracts import ORDERS
 from feedline.functions.text import empty_as_null, normalize_header
-from feedline.operators.incremental import latest_per_key
-from feedline.operators.revenue import revenue_by_customer
 from feedline.operators.silver import typed_records
 from feedline.sources import csv_landing
-from feedline.streaming.batches import latest_before, read_committed, write_once
+from feedline.streaming.batches import read_committed, write_once
 
 RECORD_SCHEMA = "file_id long, row_no long, fields array<string>"
 # Landing folders keep files for a long time; the file source must not skip a file for
@@ -95,50 +93,6 @@ def record_stream(spark: SparkSession, folder: str, files_per_batch: int) -> Dat
     )
 
 
-def revenue_stream(
-    spark: SparkSession, records_folder: str, files: DataFrame, state: str, files_per_batch: int = 50
-) -> DataFrame:
-    """Keep revenue per customer current as order files land.
-
-    Each batch merges its records into the silver upsert snapshot (latest landing
-    position per order wins), then recomputes gold only for customers the batch touched
-    -- the new and the previous customer of every order it changed -- so an order moved
-    to another customer leaves its old customer, and a customer left with no orders
-    disappears."""
-    silver_path = posixpath.join(state, "silver")
-    gold_path = posixpath.join(state, "gold")
-    payload = ORDERS.non_key
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch_files = files.join(batch.select("file_id").distinct(), "file_id", "left_semi")
-        new = typed_records(batch_files, batch, ORDERS, keep=("landed_at",), distinct=False).where(
-            F.col("order_id").isNotNull()
-        )
-        old_silver = latest_before(spark, silver_path, batch_id)
-        combined = new.select("order_id", "landed_at", "file_id", "row_no", *payload)
-        if old_silver is not None:
-            combined = old_silver.unionByName(combined)
-        merged = latest_per_key(combined, "order_id", payload).checkpoint()
-        touched_orders = new.select("order_id").distinct()
-        touched = merged.join(touched_orders, "order_id", "left_semi").select("customer_id")
-        if old_silver is not None:
-            touched = touched.unionByName(old_silver.join(touched_orders, "order_id", "left_semi").select("customer_id"))
-        touched = touched.distinct().checkpoint()
-        same_customer = merged["customer_id"].eqNullSafe(touched["customer_id"])
-        fresh = revenue_by_customer(merged.join(touched, same_customer, "left_semi"))
-        gold = latest_before(spark, gold_path, batch_id)
-        if gold is not None:
-            fresh = gold.join(touched, gold["customer_id"].eqNullSafe(touched["customer_id"]), "left_anti").unionByName(fresh)
-        write_once(merged, silver_path, batch_id)
-        write_once(fresh, gold_path, batch_id)
-
-    _run(record_stream(spark, records_folder, files_per_batch), handle, posixpath.join(state, "checkpoint"))
-    gold = latest_before(spark, gold_path, None)
-    if gold is None:
-        return spark.createDataFrame([], "customer_id int, total_revenue double, order_count bigint")
-    return gold.orderBy(F.col("customer_id").asc_nulls_first())
-
-
 def daily_watermarked_stream(
     spark: SparkSession, records_folder: str, files: DataFrame, state: str, delay_days: int = 3, files_per_batch: int = 50
 ) -> DataFrame:

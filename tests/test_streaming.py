@@ -24,3 +24,37 @@ def test_bronze_stream_restart_neither_skips_nor_repeats(spark, scratch):
     write(root, "landing/orders/d2/c.csv", "order_id\n5\n", now + 2)
     second = ingest.bronze_stream(spark, root, "landing/orders", ["order_id", "qty"], state, files_per_batch=1)
     assert sorted((r.order_id, r.qty) for r in second.collect()) == [("1", "2"), ("2", "3"), ("3", "4"), ("5", None)]
+
+
+def test_revenue_stream_follows_order_versions_across_restarts(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from feedline.streaming import revenue
+
+    folder, state = os.path.join(scratch, "records"), os.path.join(scratch, "state")
+    os.makedirs(folder)
+    header = ["order_id", "customer_id", "quantity", "unit_price"]
+    files = spark.createDataFrame(
+        [(1, "orders", "a.csv", header, dt.datetime(2024, 1, 1)), (2, "orders", "b.csv", header, dt.datetime(2024, 1, 2))],
+        "file_id long, feed string, path string, header array<string>, landed_at timestamp",
+    )
+
+    def land(name, rows, stamp):
+        # made-up order records: (file_id, row_no, fields)
+        table = pa.table({"file_id": [r[0] for r in rows], "row_no": [r[1] for r in rows], "fields": [r[2] for r in rows]})
+        path = os.path.join(folder, name)
+        pq.write_table(table, path)
+        os.utime(path, (stamp, stamp))
+
+    now = time.time() - 1000
+    land("a.parquet", [(1, 1, ["1", "10", "2", "5"]), (1, 2, ["2", "11", "1", "3"])], now)
+    first = revenue.revenue_stream(spark, folder, files, state).collect()
+    assert [(r.customer_id, r.total_revenue, r.order_count) for r in first] == [(10, 10.0, 1), (11, 3.0, 1)]
+    land("b.parquet", [(2, 1, ["2", "10", "1", "4"]), (2, 2, ["3", "", "1", ""])], now + 1)
+    second = revenue.revenue_stream(spark, folder, files, state).collect()
+    assert [(r.customer_id, r.total_revenue, r.order_count) for r in second] == [(None, None, 1), (10, 14.0, 2)]
+    again = revenue.revenue_stream(spark, folder, files, state).collect()
+    assert again == second
