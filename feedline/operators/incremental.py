@@ -119,25 +119,90 @@ def upsert_merge(typed_for, key: str, payload: Sequence[str]):
     return merge
 
 
+def _segmented_versions(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """Version starts of each key from its rows in landing order, without ever putting
+    all rows of one key in one task.
+
+    ``rows`` has ``key``, the landing position, ``attributes``, ``_chunk`` (the file a
+    record came in; a seed row has its own chunk) and ``_base`` (a seed's version number,
+    else NULL).  Ordered windows run per (key, chunk); what crosses a chunk boundary -- the
+    previous chunk's last values, the number of versions opened before a chunk, the next
+    chunk's first start -- comes from a small per-chunk summary ordered per key.  A key
+    with a third of all records is therefore spread over as many tasks as files hold it.
+    Returns ``key, version, *attributes, valid_from, valid_to, is_current``."""
+    values = F.struct(*attributes)
+    position = F.struct(*POSITION)
+    chunk_key = [key, "_chunk"]
+    in_chunk = Window.partitionBy(*chunk_key).orderBy(*POSITION)
+    key_chunks = Window.partitionBy(key).orderBy("_first_pos")
+
+    chunks = rows.groupBy(*chunk_key).agg(
+        F.min(position).alias("_first_pos"),
+        F.max_by(values, position).alias("_last_values"),
+        F.max("_base").alias("_seed_version"),
+    )
+    chunks = chunks.select(
+        *chunk_key,
+        "_first_pos",
+        F.lag("_last_values").over(key_chunks).alias("_carried"),
+        F.max("_seed_version").over(Window.partitionBy(key)).alias("_key_base"),
+    ).checkpoint()
+
+    marked = rows.join(chunks, chunk_key).withColumn(
+        "_prev", F.coalesce(F.lag(values).over(in_chunk), F.col("_carried"))
+    ).withColumn(
+        "_new", F.when(F.col("_base").isNotNull(), F.lit(1)).otherwise(
+            F.coalesce(~F.col("_prev").eqNullSafe(values), F.lit(True)).cast("int")
+        )
+    ).withColumn("_run", F.sum("_new").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+
+    opened = marked.groupBy(*chunk_key, "_first_pos", "_key_base").agg(F.sum("_new").alias("_opened"))
+    offsets = opened.select(
+        *chunk_key,
+        (
+            F.coalesce(F.sum("_opened").over(key_chunks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+            + F.coalesce(F.col("_key_base") - 1, F.lit(0))
+        ).alias("_offset"),
+    )
+    starts = (
+        marked.where(F.col("_new") == 1)
+        .join(offsets, chunk_key)
+        .select(
+            key,
+            "_chunk",
+            "_first_pos",
+            *POSITION,
+            (F.col("_offset") + F.col("_run")).cast("int").alias("version"),
+            *attributes,
+            F.col("landed_at").alias("valid_from"),
+        )
+        .checkpoint()
+    )
+    next_in_chunk = F.lead("valid_from").over(in_chunk)
+    chunk_starts = starts.groupBy(*chunk_key, "_first_pos").agg(F.min(F.struct(*POSITION, "valid_from")).alias("_s"))
+    following = chunk_starts.select(
+        *chunk_key,
+        F.first(F.col("_s").getField("valid_from"), ignorenulls=True)
+        .over(key_chunks.rowsBetween(1, Window.unboundedFollowing))
+        .alias("_next_chunk_start"),
+    )
+    closed = starts.withColumn("_next", next_in_chunk).join(following, chunk_key, "left")
+    valid_to = F.coalesce(F.col("_next"), F.col("_next_chunk_start"))
+    return closed.select(
+        key, "version", *attributes, "valid_from", valid_to.alias("valid_to"), valid_to.isNull().alias("is_current")
+    )
+
+
 def versions(records: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """Versions of each key from its records in landing order.
 
     A record starts a new version unless all ``attributes`` equal the previous record's
     (NULL equal to NULL); returning to older values starts a new version too.  Columns:
     ``key, version, *attributes, valid_from, valid_to, is_current``."""
-    order = Window.partitionBy(key).orderBy(*POSITION)
-    values = F.struct(*attributes)
-    starts = records.withColumn(
-        "_new", F.coalesce(~F.lag(values).over(order).eqNullSafe(values), F.lit(True)).cast("int")
-    ).withColumn("version", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-    firsts = starts.where(F.col("_new") == 1).select(key, "version", *attributes, F.col("landed_at").alias("valid_from"))
-    return close_intervals(firsts, key)
-
-
-def close_intervals(firsts: DataFrame, key: str) -> DataFrame:
-    by_key = Window.partitionBy(key).orderBy("version")
-    valid_to = F.lead("valid_from").over(by_key)
-    return firsts.withColumn("valid_to", valid_to).withColumn("is_current", F.col("valid_to").isNull())
+    rows = records.select(key, *POSITION, *attributes).withColumn("_chunk", F.col("file_id")).withColumn(
+        "_base", F.lit(None).cast("int")
+    )
+    return _segmented_versions(rows, key, attributes)
 
 
 def merge_history(stored: DataFrame | None, new_records: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
@@ -155,32 +220,16 @@ def merge_history(stored: DataFrame | None, new_records: DataFrame, key: str, at
     )
     seeds = stored.join(touched, key, "left_semi").where(F.col("is_current")).select(
         key,
-        *attributes,
         F.col("valid_from").alias("landed_at"),
         F.lit(-1).cast("long").alias("file_id"),
         F.lit(-1).cast("long").alias("row_no"),
+        *attributes,
+        F.lit(-1).cast("long").alias("_chunk"),
         F.col("version").alias("_base"),
     )
     rows = seeds.unionByName(
-        new_records.select(key, *attributes, *POSITION).withColumn("_base", F.lit(None).cast("int"))
-    )
-    order = Window.partitionBy(key).orderBy(*POSITION)
-    values = F.struct(*attributes)
-    marked = (
-        rows.withColumn("_new", F.coalesce(~F.lag(values).over(order).eqNullSafe(values), F.lit(True)).cast("int"))
-        .withColumn("_base_all", F.coalesce(F.max("_base").over(Window.partitionBy(key)), F.lit(0)))
-        .withColumn("_seed", F.col("_base").isNotNull().cast("int"))
-        .withColumn(
-            "version",
-            (
-                F.col("_base_all")
-                + F.sum(F.when(F.col("_seed") == 1, F.lit(0)).otherwise(F.col("_new"))).over(
-                    order.rowsBetween(Window.unboundedPreceding, 0)
-                )
-            ).cast("int"),
-        )
-    )
-    firsts = marked.where((F.col("_seed") == 1) | (F.col("_new") == 1)).select(
-        key, "version", *attributes, F.col("landed_at").alias("valid_from")
+        new_records.select(key, *POSITION, *attributes)
+        .withColumn("_chunk", F.col("file_id"))
+        .withColumn("_base", F.lit(None).cast("int"))
     )
-    return kept.select(*cols).unionByName(close_intervals(firsts, key).select(*cols))
+    return kept.select(*cols).unionByName(_segmented_versions(rows, key, attributes).select(*cols))
