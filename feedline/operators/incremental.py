@@ -68,17 +68,34 @@ class UpsertState:
             return files
         return files.join(log.select("file_id"), "file_id", "left_anti")
 
-    def commit(self, merged: DataFrame, file_ids: DataFrame) -> DataFrame:
+    def commit(self, merged: DataFrame, file_ids: DataFrame, kind: str = "base") -> DataFrame:
+        """Write a snapshot (``base``: the whole table; ``delta``: rows to lay over the
+        latest base) and then log the merged files, which commits it."""
         last = self.last_commit()
         batch = 0 if last is None else last.batch + 1
         snapshot = uuid.uuid4().hex
         location = posixpath.join(self.folder, "snapshots", snapshot)
         merged.write.mode("errorifexists").parquet(location)
         file_ids.select(
-            "file_id", F.lit(batch).alias("batch"), F.lit(snapshot).alias("snapshot")
+            "file_id", F.lit(batch).alias("batch"), F.lit(snapshot).alias("snapshot"), F.lit(kind).alias("kind")
         ).write.mode("append").parquet(self.log_path)
         return self.spark.read.parquet(location)
 
+    def layers(self) -> list:
+        """The latest base snapshot and the delta snapshots committed after it, in
+        order (one small row per merge since the last compaction)."""
+        log = self.log()
+        if log is None:
+            return []
+        merges = log.select("batch", "snapshot", "kind").distinct()
+        base = merges.where(F.col("kind") == "base").agg(F.max("batch")).first()[0]
+        if base is None:
+            return []
+        return merges.where(F.col("batch") >= base).orderBy("batch").collect()
+
+    def read(self, snapshot: str) -> DataFrame:
+        return self.spark.read.parquet(posixpath.join(self.folder, "snapshots", snapshot))
+
 
 def next_batch(pending: DataFrame, max_files: int) -> DataFrame:
     """The first ``max_files`` pending files in landing order, chosen by a boundary
@@ -107,16 +124,51 @@ def merge_pending(state: UpsertState, files: DataFrame, merge, max_files: int) -
         current = state.commit(merge(current, batch), batch.select("file_id"))
 
 
-def upsert_merge(typed_for, key: str, payload: Sequence[str]):
-    """A merge step for :func:`merge_pending` keeping the latest-landed row per key."""
-
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        new_rows = typed_for(batch).select(key, *POSITION, *payload)
-        if current is not None:
-            new_rows = current.select(key, *POSITION, *payload).unionByName(new_rows)
-        return latest_per_key(new_rows, key, payload)
-
-    return merge
+def upsert_view(state: UpsertState, key: str, payload: Sequence[str]) -> DataFrame | None:
+    """The upsert table: the latest base with its deltas laid over it, per key the row
+    with the greatest landing position (merge on read)."""
+    layers = state.layers()
+    if not layers:
+        return None
+    frames = [state.read(layer.snapshot).select(key, *POSITION, *payload) for layer in layers]
+    if len(frames) == 1:
+        return frames[0]
+    stacked = frames[0]
+    for frame in frames[1:]:
+        stacked = stacked.unionByName(frame)
+    return latest_per_key(stacked, key, payload)
+
+
+def upsert_pending(
+    state: UpsertState,
+    files: DataFrame,
+    typed_for,
+    key: str,
+    payload: Sequence[str],
+    max_files: int,
+    compact_every: int = 8,
+) -> DataFrame | None:
+    """Merge pending files into an upsert table, a batch of at most ``max_files`` in
+    landing order at a time, until none is left; return the table.
+
+    A merge writes only its batch's winning rows, as a delta, so its cost follows the
+    batch rather than the table.  After ``compact_every`` deltas the next merge writes a
+    new base (the compacted table) instead.  ``typed_for(batch_files)`` returns the
+    batch's typed records with ``landed_at``."""
+    while True:
+        pending = state.pending(files).select("file_id", "landed_at")
+        batch = next_batch(pending, max_files).checkpoint()
+        if batch.isEmpty():
+            return upsert_view(state, key, payload)
+        delta = latest_per_key(typed_for(batch).select(key, *POSITION, *payload), key, payload)
+        layers = state.layers()
+        if not layers:
+            state.commit(delta, batch.select("file_id"), "base")
+        elif len(layers) > compact_every:
+            compacted = latest_per_key(upsert_view(state, key, payload).unionByName(delta), key, payload)
+            state.commit(compacted, batch.select("file_id"), "base")
+        else:
+            state.commit(delta, batch.select("file_id"), "delta")
 
 
 def _segmented_versions(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:

@@ -37,8 +37,10 @@ def upsert(
     """Merge every landed file of the feed into its incremental table; returns the
     table (contract columns and the winning record's ``landed_at``)."""
     folder = incremental.UpsertState(spark, state or new_run_dir(spark, f"{contract.feed}_upsert"))
-    merge = incremental.upsert_merge(_typed_for(spark, tables_dir, contract), contract.key, contract.non_key)
-    table = incremental.merge_pending(folder, feed_files(spark, tables_dir, contract.feed), merge, max_files)
+    table = incremental.upsert_pending(
+        folder, feed_files(spark, tables_dir, contract.feed), _typed_for(spark, tables_dir, contract),
+        contract.key, contract.non_key, max_files,
+    )
     if table is None:
         return spark.createDataFrame([], contract.schema).withColumn("landed_at", F.lit(None).cast("timestamp"))
     return table.select(*contract.names, "landed_at")

@@ -13,17 +13,26 @@ from feedline.plans import incremental as jobs
 
 def test_upsert_batches_and_remerge_agree(spark, tables_dir, scratch):
     once = jobs.upsert(spark, tables_dir, CUSTOMERS, os.path.join(scratch, "a"), max_files=100000).collect()
-    small = jobs.upsert(spark, tables_dir, CUSTOMERS, os.path.join(scratch, "b"), max_files=4).collect()
+    small = jobs.upsert(spark, tables_dir, CUSTOMERS, os.path.join(scratch, "b"), max_files=2).collect()
     assert sorted(map(repr, once)) == sorted(map(repr, small))
 
 
+def test_merges_write_deltas_and_compact(spark, tables_dir, scratch):
+    state_dir = os.path.join(scratch, "s")
+    jobs.upsert(spark, tables_dir, CUSTOMERS, state_dir, max_files=1)
+    log = spark.read.parquet(os.path.join(state_dir, "merged")).select("batch", "kind").distinct().collect()
+    kinds = [r.kind for r in sorted(log)]
+    assert kinds[0] == "base" and "delta" in kinds and kinds.count("base") >= 2
+
+
 def test_restart_resumes_after_last_logged_file(spark, tables_dir, scratch):
     state_dir = os.path.join(scratch, "state")
     files = spark.read.parquet(f"{tables_dir}/feed_files.parquet").where("feed = 'customers'")
     first_half = files.orderBy("landed_at", "file_id").limit(5)
     typed_for = jobs._typed_for(spark, tables_dir, CUSTOMERS)
-    merge = incremental.upsert_merge(typed_for, "customer_id", CUSTOMERS.non_key)
-    incremental.merge_pending(incremental.UpsertState(spark, state_dir), first_half, merge, 2)
+    incremental.upsert_pending(
+        incremental.UpsertState(spark, state_dir), first_half, typed_for, "customer_id", CUSTOMERS.non_key, 2
+    )
     merged_before = spark.read.parquet(os.path.join(state_dir, "merged")).count()
     assert merged_before == 5
     resumed = jobs.upsert(spark, tables_dir, CUSTOMERS, state_dir, max_files=3).collect()
