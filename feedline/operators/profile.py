@@ -136,15 +136,12 @@ def top_products(orders_silver: DataFrame, min_share: float = 0.01) -> DataFrame
     Counting per product is a single aggregation pass whose partial counts merge
     map-side; the counts are exact, which satisfies any error bound an approximate
     heavy-hitter summary would promise, and they cost the same shuffle of one row per
-    product and partition.  The total is one scalar aggregate.
+    product and partition.  The counts are checkpointed and the total (NULL products
+    included) is summed from them, so the orders are read once.
     """
-    total = orders_silver.agg(F.count(F.lit(1))).first()[0] or 0
-    counts = (
-        orders_silver.where(F.col("product").isNotNull())
-        .groupBy("product")
-        .agg(F.count(F.lit(1)).alias("estimated_orders"))
-    )
-    return counts.where(F.col("estimated_orders") >= F.lit(min_share * total))
+    counts = orders_silver.groupBy("product").agg(F.count(F.lit(1)).alias("estimated_orders")).checkpoint()
+    total = counts.agg(F.sum("estimated_orders")).first()[0] or 0
+    return counts.where(F.col("product").isNotNull() & (F.col("estimated_orders") >= F.lit(min_share * total)))
 
 
 def named_values(records: DataFrame, files: DataFrame) -> DataFrame:

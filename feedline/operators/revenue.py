@@ -145,10 +145,13 @@ def order_payment_balance(orders_silver: DataFrame, payments_silver: DataFrame)
 
 def key_share(typed_records: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
     """Records per key value (NULL one group) and its share of all records; only keys
-    holding at least ``min_share`` are returned.  The grand total is one scalar
-    aggregate, so no per-key rows are gathered in one place."""
-    counts = typed_records.groupBy(key).agg(F.count(F.lit(1)).alias("records"))
-    total = typed_records.agg(F.count(F.lit(1))).first()[0] or 0
+    holding at least ``min_share`` are returned.
+
+    The per-key counts are checkpointed (one row per key) and the grand total is summed
+    from them, so the records are read once and no per-key rows are gathered in one
+    place."""
+    counts = typed_records.groupBy(key).agg(F.count(F.lit(1)).alias("records")).checkpoint()
+    total = counts.agg(F.sum("records")).first()[0] or 0
     if total == 0:
         return counts.where(F.lit(False)).withColumn("share", F.lit(None).cast("double"))
     return counts.where(F.col("records") >= F.lit(min_share * total)).select(

@@ -53,10 +53,14 @@ def generate_payments(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_
     return rows
 
 
-def inject_drift(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def inject_drift(
+    spark: SparkSession, tables_dir: str, out: str | None = None, silver: DataFrame | None = None
+) -> DataFrame:
     """Drift the conformed orders and write them as a headed CSV folder; returns the
-    drifted rows."""
-    drifted = synthetic.inject_drift(silver_rows(spark, tables_dir, ORDERS)).checkpoint()
+    drifted rows.  ``silver`` reuses already conformed orders."""
+    if silver is None:
+        silver = silver_rows(spark, tables_dir, ORDERS).checkpoint()
+    drifted = synthetic.inject_drift(silver).checkpoint()
     synthetic.write_headed_csv(synthetic.drifted_csv_frame(drifted), out or new_run_dir(spark, "drifted_orders"))
     return drifted
 
@@ -65,10 +69,11 @@ def drift_absorption_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conform the drifted CSV exactly as silver does and list every (order, column)
     whose text differs from clean silver, status excepted."""
     folder = posixpath.join(new_run_dir(spark, "drift_check"), "drifted")
-    inject_drift(spark, tables_dir, folder)
+    silver = silver_rows(spark, tables_dir, ORDERS).checkpoint()
+    inject_drift(spark, tables_dir, folder, silver)
     raw = spark.read.option("header", "true").option("inferSchema", "false").csv(folder)
     drifted_silver = conform(raw, ORDERS)
-    clean = synthetic.silver_as_text(silver_rows(spark, tables_dir, ORDERS))
+    clean = synthetic.silver_as_text(silver)
     back = synthetic.silver_as_text(drifted_silver)
     columns = [c for c in ORDERS.names if c not in ("order_id", "status")]
     return synthetic.drift_differences(clean, back, ["order_id", *columns]).where(F.col("column_name") != "order_id")
