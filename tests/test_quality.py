@@ -51,3 +51,27 @@ def test_rules_run_in_one_pass(spark):
     df = orders(spark, [(1, 1.0)])
     plan = quality.report(df, quality.silver_rules("order_id", "unit_price"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Aggregate") >= 1 and "Union" not in plan
+
+
+def test_failing_gate_writes_nothing(spark, tables_dir, scratch):
+    import os
+
+    from feedline.plans import retail
+
+    target = os.path.join(scratch, "silver")
+    report = {r.rule: r for r in retail.orders_quality_gate(spark, tables_dir, target).collect()}
+    assert not report["unit_price_non_negative"].passed
+    assert not os.path.exists(target)
+
+
+def test_passing_gate_writes_the_checked_rows(spark, tables_dir, scratch):
+    import os
+
+    from feedline.contracts import ORDERS
+    from feedline.plans.retail import silver_rows
+
+    rows = silver_rows(spark, tables_dir, ORDERS).where("unit_price >= 0 OR unit_price IS NULL")
+    quality.gate(rows, quality.silver_rules("order_id", "unit_price"))
+    target = os.path.join(scratch, "ok")
+    rows.write.parquet(target)
+    assert spark.read.parquet(target).count() == rows.count()
