@@ -44,7 +44,7 @@ JOBS = {
             audit,
             [
                 "replayed_records", "ragged_records", "exact_duplicate_records", "late_orders", "file_record_counts",
-                "layer_row_counts", "conflicting_versions", "cast_failure_report", "orders_quarantine",
+                "layer_row_counts", "conflicting_versions", "cast_failure_report", "orders_quarantine", "customers_quarantine", "payments_quarantine",
                 "file_header_report", "header_variants", "column_profile", "approx_distinct_customers_by_month",
                 "approx_order_value_quantiles", "approx_top_products", "approx_column_profile",
             ],

@@ -95,23 +95,51 @@ def cast_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return union_all(frames)
 
 
-QUARANTINE_CHECKED = ["customer_id", "order_date", "quantity", "unit_price"]
+# Typed columns whose failed cast quarantines a record, per feed (the key always does).
+QUARANTINE_CHECKED = {
+    "orders": ["customer_id", "order_date", "quantity", "unit_price"],
+    "customers": ["signup_date"],
+    "payments": ["order_id", "amount", "paid_at"],
+}
+
+
+def quarantine(
+    spark: SparkSession,
+    tables_dir: str,
+    contract,
+    quarantine_output: str | None = None,
+    silver_output: str | None = None,
+) -> DataFrame:
+    """Split a feed's records into a quarantine table (no usable key, or a present value
+    lost to a failed cast, with the reasons) and silver built from the other records."""
+    feed = contract.feed
+    bound = bind_records(
+        feed_records(spark, tables_dir, feed), feed_files(spark, tables_dir, feed), contract.names, carry=("fields",)
+    )
+    text = audit.cleansed_text(bound, contract, keep=("file_id", "row_no", "fields"))
+    classified = text.withColumn("reasons", audit.quarantine_reasons(text, contract, QUARANTINE_CHECKED[feed]))
+    quarantined = classified.where(F.size("reasons") > 0).select("file_id", "row_no", "reasons", "fields")
+    clean = audit.typed_from_cleansed(classified.where(F.size("reasons") == 0), contract)
+    store_table(conform_typed(clean, contract), silver_output or new_run_dir(spark, f"{feed}_silver_clean"))
+    return store_table(quarantined, quarantine_output or new_run_dir(spark, f"{feed}_quarantine"))
 
 
 def orders_quarantine(
     spark: SparkSession, tables_dir: str, quarantine_output: str | None = None, silver_output: str | None = None
 ) -> DataFrame:
-    """Split order records into a quarantine table (no key, or a present value lost to a
-    failed cast, with the reasons) and silver built from the remaining records."""
-    bound = bind_records(
-        feed_records(spark, tables_dir, "orders"), feed_files(spark, tables_dir, "orders"), ORDERS.names, carry=("fields",)
-    )
-    text = audit.cleansed_text(bound, ORDERS, keep=("file_id", "row_no", "fields"))
-    classified = text.withColumn("reasons", audit.quarantine_reasons(text, ORDERS, QUARANTINE_CHECKED))
-    quarantined = classified.where(F.size("reasons") > 0).select("file_id", "row_no", "reasons", "fields")
-    clean = audit.typed_from_cleansed(classified.where(F.size("reasons") == 0), ORDERS)
-    store_table(conform_typed(clean, ORDERS), silver_output or new_run_dir(spark, "orders_silver_clean"))
-    return store_table(quarantined, quarantine_output or new_run_dir(spark, "orders_quarantine"))
+    return quarantine(spark, tables_dir, ORDERS, quarantine_output, silver_output)
+
+
+def customers_quarantine(
+    spark: SparkSession, tables_dir: str, quarantine_output: str | None = None, silver_output: str | None = None
+) -> DataFrame:
+    return quarantine(spark, tables_dir, CUSTOMERS, quarantine_output, silver_output)
+
+
+def payments_quarantine(
+    spark: SparkSession, tables_dir: str, quarantine_output: str | None = None, silver_output: str | None = None
+) -> DataFrame:
+    return quarantine(spark, tables_dir, PAYMENTS, quarantine_output, silver_output)
 
 
 def file_header_report(spark: SparkSession, tables_dir: str) -> DataFrame:

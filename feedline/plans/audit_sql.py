@@ -111,17 +111,32 @@ FROM {feed}_text"""
     if t != "string"
 )
 
-_Q_CHECKED = ["customer_id", "order_date", "quantity", "unit_price"]
+_Q_CHECKED = {
+    "orders": ["customer_id", "order_date", "quantity", "unit_price"],
+    "customers": ["signup_date"],
+    "payments": ["order_id", "amount", "paid_at"],
+}
+
 
-ORDERS_QUARANTINE_SQL = f"""WITH {_cleansed_cte('orders', 'order_rows', ORDERS_COLUMNS)}, r AS (
+def _quarantine_sql(feed: str, table: str, cols) -> str:
+    key = cols[0][0]
+    checks = ", ".join(
+        f"CASE WHEN {n} IS NOT NULL AND ({_CAST[t](n)}) IS NULL THEN '{n}' END" for n, t in cols if n in _Q_CHECKED[feed]
+    )
+    return f"""WITH {_cleansed_cte(feed, table, cols)}, r AS (
   SELECT file_id, row_no, fields, list_filter([
-    CASE WHEN ({_CAST['int']('order_id')}) IS NULL THEN 'order_id' END,
-    {', '.join(f"CASE WHEN {n} IS NOT NULL AND ({_CAST[t](n)}) IS NULL THEN '{n}' END" for n, t in ORDERS_COLUMNS if n in _Q_CHECKED)}
+    CASE WHEN ({_CAST['int'](key)}) IS NULL THEN '{key}' END,
+    {checks}
   ], lambda x: x IS NOT NULL) AS reasons
-  FROM orders_text
+  FROM {feed}_text
 )
 SELECT file_id, row_no, reasons, fields FROM r WHERE len(reasons) > 0"""
 
+
+ORDERS_QUARANTINE_SQL = _quarantine_sql("orders", "order_rows", ORDERS_COLUMNS)
+CUSTOMERS_QUARANTINE_SQL = _quarantine_sql("customers", "customer_rows", CUSTOMERS_COLUMNS)
+PAYMENTS_QUARANTINE_SQL = _quarantine_sql("payments", "payment_rows", PAYMENTS_COLUMNS)
+
 FILE_HEADER_REPORT_SQL = f"""WITH c AS (
   SELECT feed, list(column_name ORDER BY col_no) AS contract FROM (SELECT DISTINCT ON (feed, col_no) * FROM feed_columns) GROUP BY feed
 ), n AS (SELECT file_id, feed, {NORMALIZED_HEADER} AS names FROM feed_files)
@@ -166,6 +181,8 @@ QUERIES = {
     "conflicting_versions": CONFLICTING_VERSIONS_SQL,
     "cast_failure_report": CAST_FAILURE_REPORT_SQL,
     "orders_quarantine": ORDERS_QUARANTINE_SQL,
+    "customers_quarantine": CUSTOMERS_QUARANTINE_SQL,
+    "payments_quarantine": PAYMENTS_QUARANTINE_SQL,
     "file_header_report": FILE_HEADER_REPORT_SQL,
     "header_variants": HEADER_VARIANTS_SQL,
 }
