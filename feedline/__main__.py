@@ -6,10 +6,11 @@
     python -m feedline medallion <landing_root> <catalog> <schema> [--location DIR]
 
 ``run`` takes a folder of landed tables (``feed_files.parquet``, ``order_rows.parquet``,
-...).  With ``--output`` the result is written as Parquet, otherwise shown.  The
-``copy_verdict`` and ``copy_and_verify`` checks end with exit status 1 when any folder
-fails.  Use ``spark-submit -m``-style launchers or plain ``python -m`` with
-``SPARK_MASTER`` set; the session's ``spark.checkpoint.dir`` must name a shared folder.
+...).  With ``--output`` the result is written as Parquet (to a folder that does not
+exist yet), otherwise shown.  ``copy_verdict`` ends with exit status 1 when any folder
+fails.  Run it with ``python -m feedline`` (``SPARK_MASTER`` picks the master) or submit
+it with ``spark-submit``; the session's ``spark.checkpoint.dir`` must name a shared
+folder.
 """
 
 from __future__ import annotations
