@@ -161,7 +161,8 @@ def mapping_suggestions(values: DataFrame, contract_columns: DataFrame) -> DataF
     ``feed, col_no, column_name``.  Score = shape overlap (sum over shapes of the smaller
     of the two shares, 0..1) + 0.5 when the names agree once underscores are dropped +
     0.25 when the position equals the contract column number; ``confidence`` is the
-    score over its maximum, 1.75."""
+    score over its maximum, 1.75.  A name resembling no contract column gets no
+    suggestion (NULL) and confidence 0."""
     present = values.where(F.col("value").isNotNull()).withColumn("shape", value_shape(F.col("value")))
     contract = contract_columns.select("feed", F.col("column_name").alias("candidate"), "col_no")
     known_names = contract.select("feed", F.col("candidate").alias("column_name"))
@@ -194,7 +195,7 @@ def mapping_suggestions(values: DataFrame, contract_columns: DataFrame) -> DataF
     return best.select(
         "feed",
         "header_name",
-        F.col("b.candidate").alias("suggested_column"),
+        F.when(F.col("b.score") > 0, F.col("b.candidate")).alias("suggested_column"),
         (F.col("b.score") / 1.75).alias("confidence"),
         F.coalesce(F.col("b.shape_overlap"), F.lit(0.0)).alias("shape_overlap"),
         "values",

@@ -99,16 +99,18 @@ def land_csv_folder(
     columns: Sequence[str],
     path_column: str = "source_path",
     glob: str = "*.csv",
+    headers: DataFrame | None = None,
 ) -> DataFrame:
     """Every record of every CSV file under ``root/subfolder`` as text, bound by name to
-    its own file's header.
+    its own file's header (``headers``, from :func:`read_headers`, when already read).
 
     Returns ``path_column`` (the file path relative to ``root``) then ``columns``: a name
     the file lacks, a missing field and an empty field are NULL; other text is kept as
     is.  Header layouts are checkpointed as a small table so the scan width is known.
     """
     folder = root.rstrip("/") + "/" + subfolder.strip("/")
-    headers = read_headers(list_files(spark, folder, glob), root).checkpoint()
+    if headers is None:
+        headers = read_headers(list_files(spark, folder, glob), root).checkpoint()
     width = headers.agg(F.max(F.size("header"))).first()[0] or 0
     if width == 0:
         schema = ", ".join(f"`{c}` string" for c in [path_column, *columns])
