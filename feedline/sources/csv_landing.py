@@ -34,6 +34,9 @@ HEADER_SCHEMA = "file_path string, relative_path string, header array<string>"
 def list_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
     """``file_path`` (the URI Spark reports as ``_metadata.file_path``) of every file
     under ``folder``, recursively.  Only metadata is read."""
+    from feedline.sources.tables import shared_dir
+
+    shared_dir(spark)
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")

@@ -20,10 +20,15 @@ from pyspark.sql import functions as F
 
 from feedline.contracts import RECORD_TABLES
 from feedline.functions.text import empty_as_null, normalize_header
+from feedline.sources.tables import shared_dir
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one stored table ``<tables_dir>/<name>.parquet``."""
+    """Read one stored table ``<tables_dir>/<name>.parquet``.
+
+    Jobs start here, so this also makes sure the session has its shared checkpoint
+    folder (see ``feedline.sources.tables.shared_dir``)."""
+    shared_dir(spark)
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 

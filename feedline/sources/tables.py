@@ -15,14 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session's settings."""
-    found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a location every executor can read and write"
-        )
-    return found
+    """The cluster's shared checkpoint folder, from the session's settings.
+
+    When none is set and the session runs in local mode (one machine, so every task sees
+    the same disk), a fresh temporary folder is set as the checkpoint folder.  On a
+    cluster the setting is required: a machine-local folder would not be shared."""
+    context = spark.sparkContext
+    found = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if found:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(found)
+        return context.getCheckpointDir()
+    if context.master.startswith("local"):
+        import tempfile
+
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="feedline-local-"))
+        return context.getCheckpointDir()
+    raise RuntimeError(
+        "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
+        "to a location every executor can read and write"
+    )
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
