@@ -94,7 +94,10 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        print("\n".join(sorted(JOBS)))
+        width = max(len(name) for name in JOBS)
+        for name in sorted(JOBS):
+            purpose = " ".join((JOBS[name].__doc__ or "").split("\n\n")[0].split())
+            print(f"{name:<{width}}  {purpose}")
         return 0
 
     spark = session()

@@ -23,24 +23,29 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 
 
 def replayed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File lines stored more than once in the record tables."""
     files = feed_files(spark, tables_dir)
     return union_all([audit.replayed_records(feed_records(spark, tables_dir, c.feed), files) for c in FEEDS])
 
 
 def ragged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose field count differs from their file's header."""
     files = feed_files(spark, tables_dir)
     return union_all([audit.ragged_records(feed_records(spark, tables_dir, c.feed), files) for c in FEEDS])
 
 
 def exact_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records sent more than once unchanged within one feed, with copy and file counts."""
     return union_all([audit.exact_duplicate_records(feed_records(spark, tables_dir, c.feed), c.feed) for c in FEEDS])
 
 
 def late_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order records that landed more than seven days after their order date, with the delay in days."""
     return audit.late_orders(typed_feed_records(spark, tables_dir, ORDERS, keep=("landed_at",)))
 
 
 def file_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: records, records without a usable key, and distinct keys."""
     return union_all(
         [
             audit.file_record_counts(
@@ -77,6 +82,7 @@ def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conflicting_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys sent with different contents, per feed, with how many versions, records and files they span."""
     return union_all([audit.conflicting_versions(typed_feed_records(spark, tables_dir, c), c) for c in FEEDS])
 
 
@@ -127,30 +133,36 @@ def quarantine(
 def orders_quarantine(
     spark: SparkSession, tables_dir: str, quarantine_output: str | None = None, silver_output: str | None = None
 ) -> DataFrame:
+    """Order records without a usable key or with a present value lost to a failed cast, with the reasons; silver is built from the rest."""
     return quarantine(spark, tables_dir, ORDERS, quarantine_output, silver_output)
 
 
 def customers_quarantine(
     spark: SparkSession, tables_dir: str, quarantine_output: str | None = None, silver_output: str | None = None
 ) -> DataFrame:
+    """Customer records without a usable key or with a signup date lost to a failed cast, with the reasons; silver is built from the rest."""
     return quarantine(spark, tables_dir, CUSTOMERS, quarantine_output, silver_output)
 
 
 def payments_quarantine(
     spark: SparkSession, tables_dir: str, quarantine_output: str | None = None, silver_output: str | None = None
 ) -> DataFrame:
+    """Payment records without a usable key or with a present value lost to a failed cast, with the reasons; silver is built from the rest."""
     return quarantine(spark, tables_dir, PAYMENTS, quarantine_output, silver_output)
 
 
 def file_header_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: normalised header names and their differences from the feed's declared columns."""
     return profile.file_header_report(feed_files(spark, tables_dir), read_table(spark, tables_dir, "feed_columns"))
 
 
 def header_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw header per feed with how many files used it and when it was first and last seen."""
     return profile.header_variants(feed_files(spark, tables_dir))
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact profile of every contract column: rows, NULLs, distinct values, minimum and maximum as text."""
     frames = []
     for feed, contract in declared_contracts(spark, tables_dir).items():
         if feed in BUILT_IN:
@@ -159,18 +171,22 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact orders and approximate distinct buying customers per order month."""
     return profile.distinct_customers_by_month(silver_rows(spark, tables_dir, ORDERS))
 
 
 def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order month: exact line count and approximate p50, p90 and p99 of order line value."""
     return profile.order_value_quantiles(silver_rows(spark, tables_dir, ORDERS))
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products ordered in at least 1% of conformed orders, with their order counts."""
     return profile.top_products(silver_rows(spark, tables_dir, ORDERS))
 
 
 def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and landed column name: records, filled values, longest value and approximate distinct values (HyperLogLog++)."""
     return union_all(
         [
             profile.approx_column_profile(feed_records(spark, tables_dir, c.feed), feed_files(spark, tables_dir, c.feed), c.feed)

@@ -47,14 +47,17 @@ def upsert(
 
 
 def orders_silver_upsert(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Incremental orders silver: every landed file merged in landing order, the latest landed version of an order winning."""
     return upsert(spark, tables_dir, ORDERS, state)
 
 
 def customers_upsert(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Incremental customers table: every landed file merged in landing order, the latest landed version of a customer winning."""
     return upsert(spark, tables_dir, CUSTOMERS, state)
 
 
 def payments_upsert(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Incremental payments table: every landed file merged in landing order, so a corrected amount replaces the earlier one."""
     return upsert(spark, tables_dir, PAYMENTS, state)
 
 

@@ -16,10 +16,12 @@ from feedline.sources.landed import feed_files, feed_records, read_table
 
 
 def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids linked through shared e-mail addresses, grouped into clusters of two or more ids."""
     return insight.identity_clusters(typed_feed_records(spark, tables_dir, CUSTOMERS))
 
 
 def feed_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing days whose record volume departs from the previous four weeks by more than three standard deviations."""
     daily = union_all(
         [insight.daily_volume(feed_records(spark, tables_dir, c.feed), feed_files(spark, tables_dir, c.feed)) for c in FEEDS]
     )
@@ -44,6 +46,7 @@ def value_format_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def header_mapping_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each landed name that is no contract column, the contract column its values most resemble, with a confidence."""
     values = union_all([_named_values(spark, tables_dir, c.feed) for c in FEEDS])
     contract = read_table(spark, tables_dir, "feed_columns").select("feed", "col_no", "column_name").dropDuplicates(["feed", "col_no"])
     return insight.mapping_suggestions(values, contract)

@@ -61,36 +61,44 @@ def revenue_by_customer(spark: SparkSession, tables_dir: str, output: str | None
 
 
 def top_customers_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten customers with the highest revenue."""
     return revenue.top_customers(revenue.revenue_by_customer(silver_rows(spark, tables_dir, ORDERS)))
 
 
 def revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, orders and buying customers per customer country."""
     return revenue.revenue_by_country(silver_rows(spark, tables_dir, ORDERS), silver_rows(spark, tables_dir, CUSTOMERS))
 
 
 def revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and orders per order month and currency."""
     return revenue.revenue_by_month(silver_rows(spark, tables_dir, ORDERS))
 
 
 def revenue_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, units and orders per product."""
     return revenue.revenue_by_product(silver_rows(spark, tables_dir, ORDERS))
 
 
 def order_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue per order status."""
     return revenue.order_status_summary(silver_rows(spark, tables_dir, ORDERS))
 
 
 def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per known customer with order count, revenue and first and last order dates."""
     return revenue.customer_order_summary(
         silver_rows(spark, tables_dir, ORDERS), silver_rows(spark, tables_dir, CUSTOMERS)
     )
 
 
 def payments_by_method_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily payment count and amount per payment method."""
     return revenue.payments_by_method_day(silver_rows(spark, tables_dir, PAYMENTS))
 
 
 def order_payment_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per paid order: order value, sum of payments, payment count and the balance."""
     return revenue.order_payment_balance(silver_rows(spark, tables_dir, ORDERS), silver_rows(spark, tables_dir, PAYMENTS))
 
 
@@ -101,20 +109,24 @@ def hot_customer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unpaid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed orders that no conformed payment refers to."""
     return integrity.unpaid_orders(silver_rows(spark, tables_dir, ORDERS), silver_rows(spark, tables_dir, PAYMENTS))
 
 
 def orphan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed payments that point at no conformed order."""
     return integrity.orphan_payments(silver_rows(spark, tables_dir, PAYMENTS), silver_rows(spark, tables_dir, ORDERS))
 
 
 def orders_unknown_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed orders whose customer is missing from conformed customers."""
     return integrity.orders_unknown_customer(
         silver_rows(spark, tables_dir, ORDERS), silver_rows(spark, tables_dir, CUSTOMERS)
     )
 
 
 def referential_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broken links between conformed feeds: orders to customers and payments to orders."""
     return integrity.referential_integrity_report(
         silver_rows(spark, tables_dir, ORDERS),
         silver_rows(spark, tables_dir, CUSTOMERS),

@@ -32,6 +32,7 @@ def _sizes(spark: SparkSession, tables_dir: str) -> tuple[int, int]:
 
 
 def generate_customers(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, out: str | None = None) -> DataFrame:
+    """Seeded customers feed, as many rows as landed customer records, also written as headed CSV."""
     n, _ = _sizes(spark, tables_dir)
     rows = _declared_order(spark, tables_dir, "customers", synthetic.generate_customers(spark, n, seed))
     synthetic.write_headed_csv(rows, out or new_run_dir(spark, "generated_customers"))
@@ -39,6 +40,7 @@ def generate_customers(spark: SparkSession, tables_dir: str, seed: int = DEFAULT
 
 
 def generate_orders(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, out: str | None = None) -> DataFrame:
+    """Seeded orders feed pointing into the generated customers, as many rows as landed order records, also written as headed CSV."""
     c, n = _sizes(spark, tables_dir)
     rows = _declared_order(spark, tables_dir, "orders", synthetic.generate_orders(spark, n, c, seed), skip=("currency",))
     synthetic.write_headed_csv(rows, out or new_run_dir(spark, "generated_orders"))
@@ -46,6 +48,7 @@ def generate_orders(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SE
 
 
 def generate_payments(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, out: str | None = None) -> DataFrame:
+    """Seeded payments for about four in five generated orders, gap-free ids, also written as headed CSV."""
     c, n = _sizes(spark, tables_dir)
     orders = synthetic.generate_orders(spark, n, c, seed)
     rows = _declared_order(spark, tables_dir, "payments", synthetic.generate_payments(orders, seed))

@@ -7,8 +7,10 @@ from feedline.__main__ import JOBS, main
 
 def test_list_names_every_job(capsys):
     assert main(["list"]) == 0
-    listed = capsys.readouterr().out.split()
+    lines = capsys.readouterr().out.splitlines()
+    listed = [line.split()[0] for line in lines]
     assert listed == sorted(JOBS) and "orders_silver" in listed
+    assert all(len(line.split()) > 1 for line in lines)
 
 
 def test_run_writes_output_and_verdict_fails(spark, tables_dir, scratch):
