@@ -62,13 +62,17 @@ def save_catalog_table(
     The rows are written once to a fresh folder (``location``, or a new folder in the
     shared checkpoint folder), then the catalog entry is pointed at it: an earlier
     version's external table entry is dropped (its files stay where they are) and the
-    table is registered again.  Names go through ``IDENTIFIER(...)`` so they are never
+    table is registered again.  A new schema is placed in the shared folder too, never
+    in the session's default (machine-local) warehouse.  Names go through ``IDENTIFIER(...)`` so they are never
     spliced into SQL text.  A managed table of the same name is refused, since dropping
     it would delete its data.
     """
     spark = df.sparkSession
     namespace = f"{catalog}.{schema}" if catalog else schema
-    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:ns)", args={"ns": namespace})
+    spark.sql(
+        "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:ns) LOCATION :location",
+        args={"ns": namespace, "location": posixpath.join(shared_dir(spark), f"feedline-schema-{namespace}")},
+    )
     name = f"{namespace}.{table}"
     target = location or new_run_dir(spark, f"{schema}_{table}")
     df.write.mode("errorifexists").format(fmt).save(target)
