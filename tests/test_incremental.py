@@ -4,7 +4,6 @@ restarts do not change the result."""
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from feedline.contracts import CUSTOMERS
 from feedline.operators import incremental

@@ -1,7 +1,6 @@
 """Quality rules: one aggregate, both passing and failing input."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedline.operators import quality
 
