@@ -107,6 +107,16 @@ RECORD_TABLES = {
 }
 
 
+def record_table(feed: str) -> str:
+    """The record table of a feed: the known ones above, otherwise by the same naming
+    rule (singular feed name + ``_rows``: ``returns`` -> ``return_rows``), so a new feed
+    needs only its declaration rows and its landed tables."""
+    if feed in RECORD_TABLES:
+        return RECORD_TABLES[feed]
+    singular = feed[:-1] if feed.endswith("s") else feed
+    return f"{singular}_rows"
+
+
 def contracts_from_table(feed_columns: DataFrame) -> dict[str, Contract]:
     """Build contracts from a ``feed_columns`` declaration table
     (``feed, col_no, column_name, data_type, is_key, drop_null_key``).

@@ -12,7 +12,7 @@ from feedline.contracts import BUILT_IN, CUSTOMERS, ORDERS, PAYMENTS, contracts_
 from feedline.operators import audit, profile
 from feedline.operators.conform import conform_typed
 from feedline.plans.retail import silver_rows, typed_feed_records
-from feedline.sources.landed import bind_records, feed_files, feed_records, read_table
+from feedline.sources.landed import bind_records, feed_files, feed_records, has_records, read_table
 from feedline.sources.tables import new_run_dir, store_table
 
 FEEDS = (ORDERS, CUSTOMERS, PAYMENTS)
@@ -94,7 +94,7 @@ def cast_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values that become NULL when cast to their declared type, per feed and column."""
     frames = []
     for feed, contract in declared_contracts(spark, tables_dir).items():
-        if feed not in BUILT_IN:
+        if not has_records(tables_dir, feed):
             continue
         bound = bind_records(feed_records(spark, tables_dir, feed), feed_files(spark, tables_dir, feed), contract.names)
         frames.append(audit.cast_failures(audit.cleansed_text(bound, contract), contract))
@@ -165,7 +165,7 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact profile of every contract column: rows, NULLs, distinct values, minimum and maximum as text."""
     frames = []
     for feed, contract in declared_contracts(spark, tables_dir).items():
-        if feed in BUILT_IN:
+        if has_records(tables_dir, feed):
             frames.append(profile.column_profile(silver_rows(spark, tables_dir, contract), contract))
     return union_all(frames)
 

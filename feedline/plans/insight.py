@@ -7,12 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.contracts import CUSTOMERS, RECORD_TABLES
+from feedline.contracts import CUSTOMERS
 from feedline.operators import insight, profile
 from feedline.operators.silver import silver
 from feedline.plans.audit import FEEDS, declared_contracts, union_all
 from feedline.plans.retail import typed_feed_records
-from feedline.sources.landed import feed_files, feed_records, read_table
+from feedline.sources.landed import feed_files, feed_records, has_records, read_table
 
 
 def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,12 +53,12 @@ def header_mapping_suggestions(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def contract_driven_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Conform every feed declared in ``feed_columns`` that has a record table, using
-    nothing but its declaration.  Feeds differ in columns, so rows come out in one long
+    """Conform every feed declared in ``feed_columns`` whose record table is present,
+    using nothing but its declaration (a new feed needs no code).  Feeds differ in columns, so rows come out in one long
     form: ``feed, key_value`` (the key as text) and ``values`` (column -> text)."""
     frames = []
     for feed, contract in sorted(declared_contracts(spark, tables_dir).items()):
-        if feed not in RECORD_TABLES:
+        if not has_records(tables_dir, feed):
             continue
         rows = silver(feed_files(spark, tables_dir, feed), feed_records(spark, tables_dir, feed), contract)
         values = F.create_map(*[x for n in contract.names for x in (F.lit(n), profile.as_text(F.col(n), contract.type_of(n)))])

@@ -18,7 +18,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.contracts import RECORD_TABLES
+from feedline.contracts import record_table
 from feedline.functions.text import empty_as_null, normalize_header
 from feedline.sources.tables import shared_dir
 
@@ -53,7 +53,17 @@ def feed_files(spark: SparkSession, tables_dir: str, feed: str | None = None) ->
 
 
 def feed_records(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, RECORD_TABLES[feed]))
+    return spread(read_table(spark, tables_dir, record_table(feed)))
+
+
+def has_records(tables_dir: str, feed: str) -> bool:
+    """Whether the feed's record table is present in the folder."""
+    from pyarrow import fs
+
+    from feedline.sources.storage import store_uri
+
+    filesystem, base = fs.FileSystem.from_uri(store_uri(tables_dir))
+    return filesystem.get_file_info(f"{base}/{record_table(feed)}.parquet").type != fs.FileType.NotFound
 
 
 def position_column(name: str) -> str:
