@@ -14,13 +14,10 @@ from pyspark.sql import functions as F
 
 from feedline.operators.revenue import utc_date
 
-SHAPE_CHARS = 24
-
-
 def value_shape(value: Column) -> Column:
+    """The whole value's shape: digit runs -> ``9``, ASCII letter runs -> ``a``."""
     digits = F.regexp_replace(value, "[0-9]+", "9")
-    letters = F.regexp_replace(digits, "[A-Za-z]+", "a")
-    return F.substring(letters, 1, SHAPE_CHARS)
+    return F.regexp_replace(digits, "[A-Za-z]+", "a")
 
 
 # ---------------------------------------------------------------- identity clusters
