@@ -152,18 +152,21 @@ def format_drift(values: DataFrame, files: DataFrame, recent_days: int = 7, min_
 
 def mapping_suggestions(values: DataFrame, contract_columns: DataFrame) -> DataFrame:
     """For each landed name that is no contract column of its feed, the contract column
-    whose value-shape distribution it most resembles.
+    whose values it most resembles.
 
     ``values``: ``feed, file_id, column_name, value, pos``; ``contract_columns``:
     ``feed, col_no, column_name``.  Score = shape overlap (sum over shapes of the smaller
     of the two shares, 0..1) + 0.5 when the names agree once underscores are dropped +
     0.25 when the position equals the contract column number; ``confidence`` is the
-    score over its maximum, 1.75.  A name resembling no contract column gets no
-    suggestion (NULL) and confidence 0."""
+    score over its maximum, 1.75.  Candidates come only from evidence -- an equi-join on
+    a shared shape, on the compacted name or on the position -- never from pairing every
+    name with every column.  A name with no evidence gets no suggestion (NULL) and
+    confidence 0."""
     present = values.where(F.col("value").isNotNull()).withColumn("shape", value_shape(F.col("value")))
     contract = contract_columns.select("feed", F.col("column_name").alias("candidate"), "col_no")
     known_names = contract.select("feed", F.col("candidate").alias("column_name"))
     known = present.join(known_names, ["feed", "column_name"], "left_semi")
+    unknown_values = values.join(known_names, ["feed", "column_name"], "left_anti")
     unknown = present.join(known_names, ["feed", "column_name"], "left_anti")
 
     def shares(df: DataFrame, name: str) -> DataFrame:
@@ -171,29 +174,41 @@ def mapping_suggestions(values: DataFrame, contract_columns: DataFrame) -> DataF
         totals = counts.groupBy("feed", name).agg(F.sum("n").alias("t"))
         return counts.join(totals, ["feed", name]).select("feed", name, "shape", (F.col("n") / F.col("t")).alias(f"p_{name}"))
 
-    k = shares(known, "candidate")
-    u = shares(unknown, "header_name")
-    overlap = u.join(k, ["feed", "shape"]).groupBy("feed", "header_name", "candidate").agg(
-        F.sum(F.least(F.col("p_header_name"), F.col("p_candidate"))).alias("shape_overlap")
+    names = unknown_values.groupBy("feed", F.col("column_name").alias("header_name")).agg(
+        F.min("pos").alias("pos"), F.count("value").alias("values")
     )
-    positions = unknown.groupBy("feed", F.col("column_name").alias("header_name")).agg(
-        F.min("pos").alias("pos"), F.count(F.lit(1)).alias("values")
+    zero = F.lit(0.0)
+    by_shape = (
+        shares(unknown, "header_name")
+        .join(shares(known, "candidate"), ["feed", "shape"])
+        .groupBy("feed", "header_name", "candidate")
+        .agg(F.sum(F.least(F.col("p_header_name"), F.col("p_candidate"))).alias("overlap"))
+        .select("feed", "header_name", "candidate", "overlap", zero.alias("name_match"), zero.alias("pos_match"))
     )
-    pairs = positions.join(contract, "feed").join(overlap, ["feed", "header_name", "candidate"], "left")
-    score = (
-        F.coalesce(F.col("shape_overlap"), F.lit(0.0))
-        + F.when(F.regexp_replace("header_name", "_", "") == F.regexp_replace("candidate", "_", ""), 0.5).otherwise(0.0)
-        + F.when(F.col("pos") == F.col("col_no"), 0.25).otherwise(0.0)
+    compact = F.regexp_replace
+    by_name = (
+        names.withColumn("_c", compact("header_name", "_", ""))
+        .join(contract.withColumn("_c", compact("candidate", "_", "")), ["feed", "_c"])
+        .select("feed", "header_name", "candidate", zero.alias("overlap"), F.lit(0.5).alias("name_match"), zero.alias("pos_match"))
     )
-    scored = pairs.withColumn("score", score)
-    best = scored.groupBy("feed", "header_name", "values").agg(
-        F.max(F.struct("score", F.col("shape_overlap"), F.col("candidate"))).alias("b")
+    by_position = (
+        names.join(contract, (names["feed"] == contract["feed"]) & (names["pos"] == contract["col_no"]))
+        .select(names["feed"], "header_name", "candidate", zero.alias("overlap"), zero.alias("name_match"), F.lit(0.25).alias("pos_match"))
     )
-    return best.select(
+    scored = (
+        by_shape.unionByName(by_name)
+        .unionByName(by_position)
+        .groupBy("feed", "header_name", "candidate")
+        .agg(F.sum("overlap").alias("overlap"), F.max("name_match").alias("name_match"), F.max("pos_match").alias("pos_match"))
+        .withColumn("score", F.col("overlap") + F.col("name_match") + F.col("pos_match"))
+    )
+    best = scored.groupBy("feed", "header_name").agg(F.max(F.struct("score", "overlap", "candidate")).alias("b"))
+    joined = names.join(best, ["feed", "header_name"], "left")
+    return joined.select(
         "feed",
         "header_name",
         F.when(F.col("b.score") > 0, F.col("b.candidate")).alias("suggested_column"),
-        (F.col("b.score") / 1.75).alias("confidence"),
-        F.coalesce(F.col("b.shape_overlap"), F.lit(0.0)).alias("shape_overlap"),
+        F.coalesce(F.col("b.score") / 1.75, zero).alias("confidence"),
+        F.coalesce(F.col("b.overlap"), zero).alias("shape_overlap"),
         "values",
     )
