@@ -10,11 +10,16 @@ aggregate absorbs hot keys map-side.
 State lives in a folder the job owns::
 
     <state>/snapshots/<id>/   one Parquet snapshot per merge (never overwritten)
-    <state>/merged/           append-only log: file_id, batch, snapshot id
+    <state>/merged/           append-only log: file_id, batch, snapshot id, kind
 
 A merge writes its snapshot first and appends its log entries last, so the log is the
-commit: after a stop, the job resumes from the last logged snapshot and re-merges any
-file not yet logged.  An unlogged snapshot folder left by a stop is simply never read.
+commit: after a stop, the job resumes after the last logged merge and re-merges any file
+not yet logged.  An unlogged snapshot folder left by a stop is simply never read.
+
+Merges are merge-on-read: a snapshot is either a ``base`` (the whole table) or a
+``delta`` (only the rows the merge changed), readers lay the deltas since the latest base
+over it, and every few merges a compaction writes a new base.  A merge therefore costs
+what its batch costs, not what the table costs.
 """
 
 from __future__ import annotations
@@ -56,12 +61,6 @@ class UpsertState:
             return None
         return log.orderBy(F.col("batch").desc()).select("batch", "snapshot").first()
 
-    def current(self) -> DataFrame | None:
-        last = self.last_commit()
-        if last is None:
-            return None
-        return self.spark.read.parquet(posixpath.join(self.folder, "snapshots", last.snapshot))
-
     def pending(self, files: DataFrame) -> DataFrame:
         log = self.log()
         if log is None:
@@ -109,21 +108,6 @@ def next_batch(pending: DataFrame, max_files: int) -> DataFrame:
     return pending.where((F.col("landed_at") < at) | ((F.col("landed_at") == at) & (F.col("file_id") <= file_id)))
 
 
-def merge_pending(state: UpsertState, files: DataFrame, merge, max_files: int) -> DataFrame | None:
-    """Merge pending files, a batch of at most ``max_files`` at a time in landing order,
-    until none is left; return the final table.
-
-    ``merge(current, batch_files)`` returns the table after merging the batch's files
-    into ``current`` (None before the first merge)."""
-    current = state.current()
-    while True:
-        pending = state.pending(files).select("file_id", "landed_at")
-        batch = next_batch(pending, max_files).checkpoint()
-        if batch.isEmpty():
-            return current
-        current = state.commit(merge(current, batch), batch.select("file_id"))
-
-
 def upsert_view(state: UpsertState, key: str, payload: Sequence[str]) -> DataFrame | None:
     """The upsert table: the latest base with its deltas laid over it, per key the row
     with the greatest landing position (merge on read)."""
@@ -257,6 +241,28 @@ def versions(records: DataFrame, key: str, attributes: Sequence[str]) -> DataFra
     return _segmented_versions(rows, key, attributes)
 
 
+def _history_rows(stored: DataFrame | None, new_records: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """Rows of every key touched by ``new_records``: its stored current version (renumbered
+    nothing, re-closed) followed by the versions the new records open."""
+    cols = [key, "version", *attributes, "valid_from", "valid_to", "is_current"]
+    rows = new_records.select(key, *POSITION, *attributes).withColumn("_chunk", F.col("file_id")).withColumn(
+        "_base", F.lit(None).cast("int")
+    )
+    if stored is not None:
+        touched = new_records.select(key).distinct()
+        seeds = stored.join(touched, key, "left_semi").where(F.col("is_current")).select(
+            key,
+            F.col("valid_from").alias("landed_at"),
+            F.lit(-1).cast("long").alias("file_id"),
+            F.lit(-1).cast("long").alias("row_no"),
+            *attributes,
+            F.lit(-1).cast("long").alias("_chunk"),
+            F.col("version").alias("_base"),
+        )
+        rows = seeds.unionByName(rows)
+    return _segmented_versions(rows, key, attributes).select(*cols)
+
+
 def merge_history(stored: DataFrame | None, new_records: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """Extend a stored history with records that land after it.
 
@@ -264,24 +270,63 @@ def merge_history(stored: DataFrame | None, new_records: DataFrame, key: str, at
     version seeds the sequence (keeping its number and start), new records open further
     versions, and the seed's ``valid_to`` closes at the next version's start."""
     cols = [key, "version", *attributes, "valid_from", "valid_to", "is_current"]
+    changed = _history_rows(stored, new_records, key, attributes)
     if stored is None:
-        return versions(new_records, key, attributes).select(*cols)
+        return changed
     touched = new_records.select(key).distinct()
     kept = stored.join(touched, key, "left_anti").unionByName(
         stored.join(touched, key, "left_semi").where(~F.col("is_current"))
     )
-    seeds = stored.join(touched, key, "left_semi").where(F.col("is_current")).select(
-        key,
-        F.col("valid_from").alias("landed_at"),
-        F.lit(-1).cast("long").alias("file_id"),
-        F.lit(-1).cast("long").alias("row_no"),
-        *attributes,
-        F.lit(-1).cast("long").alias("_chunk"),
-        F.col("version").alias("_base"),
-    )
-    rows = seeds.unionByName(
-        new_records.select(key, *POSITION, *attributes)
-        .withColumn("_chunk", F.col("file_id"))
-        .withColumn("_base", F.lit(None).cast("int"))
-    )
-    return kept.select(*cols).unionByName(_segmented_versions(rows, key, attributes).select(*cols))
+    return kept.select(*cols).unionByName(changed)
+
+
+def history_view(state: UpsertState, key: str) -> DataFrame | None:
+    """The stored history: the latest base with its deltas laid over it, per
+    (key, version) the row of the latest merge (merge on read)."""
+    layers = state.layers()
+    if not layers:
+        return None
+    frames = [state.read(layer.snapshot).withColumn("_merge", F.lit(layer.batch)) for layer in layers]
+    if len(frames) == 1:
+        return frames[0].drop("_merge")
+    stacked = frames[0]
+    for frame in frames[1:]:
+        stacked = stacked.unionByName(frame)
+    cols = [c for c in stacked.columns if c not in (key, "version", "_merge")]
+    latest = stacked.groupBy(key, "version").agg(F.max_by(F.struct(*cols), F.col("_merge")).alias("_row"))
+    return latest.select(key, "version", *[F.col("_row").getField(c).alias(c) for c in cols])
+
+
+def history_pending(
+    state: UpsertState,
+    files: DataFrame,
+    typed_for,
+    key: str,
+    attributes: Sequence[str],
+    max_files: int,
+    compact_every: int = 8,
+) -> DataFrame | None:
+    """Merge pending files into a versioned history, a batch of at most ``max_files`` in
+    landing order at a time, until none is left; return the history.
+
+    A merge writes only the rows of the keys its batch touches -- the re-closed current
+    version and the new versions -- as a delta; readers take, per (key, version), the
+    latest merge's row.  After ``compact_every`` deltas the next merge writes a new base.
+    ``typed_for(batch_files)`` returns the batch's typed records with ``landed_at``."""
+    while True:
+        pending = state.pending(files).select("file_id", "landed_at")
+        batch = next_batch(pending, max_files).checkpoint()
+        if batch.isEmpty():
+            view = history_view(state, key)
+            return None if view is None else view.select(
+                key, "version", *attributes, "valid_from", "valid_to", "is_current"
+            )
+        new = typed_for(batch).where(F.col(key).isNotNull())
+        layers = state.layers()
+        stored = history_view(state, key)
+        if not layers:
+            state.commit(_history_rows(None, new, key, attributes), batch.select("file_id"), "base")
+        elif len(layers) > compact_every:
+            state.commit(merge_history(stored, new, key, attributes), batch.select("file_id"), "base")
+        else:
+            state.commit(_history_rows(stored, new, key, attributes), batch.select("file_id"), "delta")

@@ -70,11 +70,7 @@ def customers_history(
     """Every version of each customer with its validity interval, merged into the
     stored history file batch by file batch."""
     folder = incremental.UpsertState(spark, state or new_run_dir(spark, "customers_history"))
-    typed_for = _typed_for(spark, tables_dir, CUSTOMERS)
-
-    def merge(current, batch):
-        new = typed_for(batch).where(F.col("customer_id").isNotNull())
-        return incremental.merge_history(current, new, "customer_id", HISTORY_ATTRIBUTES)
-
-    table = incremental.merge_pending(folder, feed_files(spark, tables_dir, "customers"), merge, max_files)
-    return table
+    return incremental.history_pending(
+        folder, feed_files(spark, tables_dir, "customers"), _typed_for(spark, tables_dir, CUSTOMERS),
+        "customer_id", HISTORY_ATTRIBUTES, max_files,
+    )

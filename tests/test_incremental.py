@@ -77,3 +77,12 @@ def test_history_merge_equals_full_rebuild(spark):
     full = incremental.versions(history_records(spark, early + late), "customer_id", ATTRS)
     cols = ["customer_id", "version", *ATTRS, "valid_from", "valid_to", "is_current"]
     assert sorted(map(repr, merged.select(*cols).collect())) == sorted(map(repr, full.select(*cols).collect()))
+
+
+def test_history_in_single_file_merges_equals_one_merge(spark, tables_dir, scratch):
+    one = jobs.customers_history(spark, tables_dir, os.path.join(scratch, "one"), max_files=100000).collect()
+    many_dir = os.path.join(scratch, "many")
+    many = jobs.customers_history(spark, tables_dir, many_dir, max_files=1).collect()
+    assert sorted(map(repr, one)) == sorted(map(repr, many))
+    kinds = [r.kind for r in sorted(spark.read.parquet(os.path.join(many_dir, "merged")).select("batch", "kind").distinct().collect())]
+    assert "delta" in kinds and kinds.count("base") >= 2
