@@ -58,3 +58,40 @@ def test_revenue_stream_follows_order_versions_across_restarts(spark, scratch):
     assert [(r.customer_id, r.total_revenue, r.order_count) for r in second] == [(None, None, 1), (10, 14.0, 2)]
     again = revenue.revenue_stream(spark, folder, files, state).collect()
     assert again == second
+
+
+def test_daily_watermark_does_not_depend_on_batch_size(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    header = ["order_id", "order_date"]
+    files = spark.createDataFrame(
+        [(i, "orders", f"f{i}.csv", header, dt.datetime(2024, 3, i)) for i in (1, 2, 3)],
+        "file_id long, feed string, path string, header array<string>, landed_at timestamp",
+    )
+    # made-up order records: the second file is dated well past the first file's dates,
+    # so the third file's old dates fall behind the watermark
+    records = {
+        1: [["1", "2024-02-01"], ["2", "2024-02-02"]],
+        2: [["3", "2024-02-20"], ["3", "2024-02-20"]],
+        3: [["4", "2024-02-16"], ["5", "2024-02-18"], ["", "2024-02-01"]],
+    }
+    results = []
+    for size in (1, 3):
+        folder = os.path.join(scratch, f"in{size}")
+        os.makedirs(folder)
+        now = time.time() - 1000
+        for file_id, rows in records.items():
+            path = os.path.join(folder, f"r{file_id}.parquet")
+            pq.write_table(pa.table({"file_id": [file_id] * len(rows), "row_no": list(range(1, len(rows) + 1)), "fields": rows}), path)
+            os.utime(path, (now + file_id, now + file_id))
+        out = ingest.daily_watermarked_stream(spark, folder, files, os.path.join(scratch, f"state{size}"), files_per_batch=size)
+        results.append(sorted((r.order_date.isoformat(), r.records, r.orders, r.late_records) for r in out.collect()))
+    # watermark for file 3 is 2024-02-20 minus 3 days = 2024-02-17
+    expected = [
+        ("2024-02-01", 1, 1, 1), ("2024-02-02", 1, 1, 0), ("2024-02-16", 0, 0, 1),
+        ("2024-02-18", 1, 1, 0), ("2024-02-20", 2, 1, 0),
+    ]
+    assert results[0] == results[1] == expected
