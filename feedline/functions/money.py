@@ -14,11 +14,3 @@ def line_total(quantity: Column, unit_price: Column) -> Column:
 def round_money(value: Column) -> Column:
     """Round half away from zero to two decimals (``round``, not banker's ``bround``)."""
     return F.round(value, 2)
-
-
-def revenue(quantity: Column = None, unit_price: Column = None) -> Column:
-    """Aggregate: sum of line totals where both sides are present, rounded once after
-    summing; NULL when no line has both."""
-    quantity = F.col("quantity") if quantity is None else quantity
-    unit_price = F.col("unit_price") if unit_price is None else unit_price
-    return round_money(F.sum(line_total(quantity, unit_price)))

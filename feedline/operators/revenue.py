@@ -118,10 +118,6 @@ def payments_by_method_day(payments_silver: DataFrame) -> DataFrame:
     )
 
 
-def order_value(orders_silver: DataFrame) -> Column:
-    return round_money(line_total(F.col("quantity"), F.col("unit_price")))
-
-
 def order_payment_balance(orders_silver: DataFrame, payments_silver: DataFrame) -> DataFrame:
     """Per paid order: order value, sum of payments, payment count, and the balance.
     Payments are summed per order before the join, so the join is one-to-one."""

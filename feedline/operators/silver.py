@@ -31,20 +31,6 @@ def typed_records(
     return cleanse_and_cast(bound, contract, keep=("file_id", "row_no", *keep))
 
 
-def bound_cleansed(
-    files: DataFrame, records: DataFrame, contract: Contract, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Records bound and cleansed but not yet cast (text), one per (file_id, row_no)."""
-    from pyspark.sql import functions as F
-
-    from feedline.operators.conform import cleansed
-
-    bound = bind_records(records, files, contract.names, keep=tuple(keep))
-    return bound.select(
-        "file_id", "row_no", *keep, *[cleansed(F.col(n)).alias(n) for n in contract.names]
-    )
-
-
 def silver(files: DataFrame, records: DataFrame, contract: Contract) -> DataFrame:
     """The feed's silver rows.  Copies of a stored-twice record are identical, so the
     per-key dedupe absorbs them and no separate ``(file_id, row_no)`` pass is needed."""
