@@ -39,8 +39,13 @@ def spread(df: DataFrame) -> DataFrame:
     Record binding and casting are CPU-bound per row, so a round-robin exchange of the
     raw rows pays for itself there.  Large inputs already split into at least as many
     partitions as slots and are left as they are, without an extra shuffle."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without a local SparkContext (Spark Connect) leave the scan as it is
+        return df
+    if splits < slots:
         return df.repartition(slots)
     return df
 

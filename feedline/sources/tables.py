@@ -20,7 +20,14 @@ def shared_dir(spark: SparkSession) -> str:
     When none is set and the session runs in local mode (one machine, so every task sees
     the same disk), a fresh temporary folder is set as the checkpoint folder.  On a
     cluster the setting is required: a machine-local folder would not be shared."""
-    context = spark.sparkContext
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # a Spark Connect session: the server's configured folder is the only source
+        found = spark.conf.get("spark.checkpoint.dir", None)
+        if not found:
+            raise RuntimeError("no shared folder: set spark.checkpoint.dir on the server") from None
+        return found
     found = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if found:
         if not context.getCheckpointDir():
