@@ -45,7 +45,11 @@ def bronze_stream(
     files_per_batch: int = 50,
 ) -> DataFrame:
     """Append every record of each newly landed CSV file to a bronze table, bound by its
-    own file's header (as ``land_csv_folder`` binds them); returns the table."""
+    own file's header (as ``land_csv_folder`` binds them); returns the table.
+
+    A stream needs its width up front: records are read as ``max_fields`` text fields,
+    and a batch holding a file with a wider header stops the stream with an error rather
+    than cut fields."""
     folder = root.rstrip("/") + "/" + subfolder.strip("/")
     table = posixpath.join(state, "bronze")
     schema = ", ".join(f"_f{i} string" for i in range(max_fields))
@@ -61,7 +65,13 @@ def bronze_stream(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        headers = csv_landing.read_headers(batch.select("file_path").distinct(), root)
+        headers = csv_landing.read_headers(batch.select("file_path").distinct(), root).checkpoint()
+        widest = headers.agg(F.max(F.size("header"))).first()[0] or 0
+        if widest > max_fields:
+            raise ValueError(
+                f"a landed file has {widest} columns but the stream reads {max_fields}; "
+                f"restart with max_fields >= {widest} so no field is cut"
+            )
         positions = headers.select(
             "file_path",
             "relative_path",

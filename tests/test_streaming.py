@@ -95,3 +95,12 @@ def test_daily_watermark_does_not_depend_on_batch_size(spark, scratch):
         ("2024-02-18", 1, 1, 0), ("2024-02-20", 2, 1, 0),
     ]
     assert results[0] == results[1] == expected
+
+
+def test_bronze_stream_refuses_to_cut_wide_files(spark, scratch):
+    import pytest
+
+    root, state = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    write(root, "landing/orders/d1/w.csv", "a,b,c\n1,2,3\n", time.time() - 100)
+    with pytest.raises(Exception, match="max_fields"):
+        ingest.bronze_stream(spark, root, "landing/orders", ["a", "c"], state, max_fields=2)
