@@ -65,6 +65,7 @@ JOBS = {
 
 
 def session():
+    """The Spark session to run jobs on (``SPARK_MASTER`` picks the master)."""
     from pyspark.sql import SparkSession
 
     builder = SparkSession.builder.appName("feedline")
@@ -74,6 +75,7 @@ def session():
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the chosen command and return its exit status."""
     parser = argparse.ArgumentParser(prog="feedline")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list")

@@ -37,6 +37,7 @@ def to_int(text: Column) -> Column:
 
 
 def to_double(text: Column) -> Column:
+    """Double from decimal text (optional sign, fraction, exponent); other text gives NULL."""
     return F.when(text.rlike(DOUBLE_PATTERN), text.try_cast("double"))
 
 
@@ -81,6 +82,7 @@ def to_timestamp_utc(text: Column) -> Column:
 
 
 def to_string(text: Column) -> Column:
+    """Text as text; gives a backfilled NULL its string type."""
     return text.cast("string")
 
 

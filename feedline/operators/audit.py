@@ -145,10 +145,12 @@ def quarantine_reasons(cleansed_records: DataFrame, contract: Contract, checked:
 
 
 def typed_from_cleansed(cleansed_records: DataFrame, contract: Contract, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cast cleansed text columns to their contract types."""
     return cleansed_records.select(
         *keep, *[cast_to(F.col(n), t).alias(n) for n, t in contract.columns]
     )
 
 
 def cleansed_text(bound: DataFrame, contract: Contract, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Bound records with every contract column cleansed but still text."""
     return bound.select(*keep, *[cleansed(F.col(n)).alias(n) for n in contract.names])

@@ -55,6 +55,7 @@ def align(df: DataFrame, contract: Contract, keep: Sequence[str] = ()) -> DataFr
 
 
 def cleansed(value: Column) -> Column:
+    """Cleanse any column as text (non-text columns come back as text)."""
     return cleanse(value.cast("string"))
 
 
@@ -76,6 +77,7 @@ def cleanse_selected(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
 
 
 def drop_null_keys(df: DataFrame, contract: Contract) -> DataFrame:
+    """Drop rows whose key is NULL when the contract says so; otherwise keep them."""
     if contract.drop_null_key:
         return df.where(F.col(contract.key).isNotNull())
     return df
@@ -98,6 +100,7 @@ def keep_first_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFra
 
 
 def dedupe(df: DataFrame, contract: Contract) -> DataFrame:
+    """One row per contract key, the first by the other columns in contract order."""
     out = keep_first_per_key(df, contract.key, contract.non_key)
     return out.select(*contract.names)
 

@@ -13,6 +13,7 @@ from feedline.functions.money import line_total, round_money
 
 
 def parent_keys(parent: DataFrame, key: str, alias: str) -> DataFrame:
+    """The distinct non-NULL keys of a parent table, under a new column name."""
     return parent.where(F.col(key).isNotNull()).select(F.col(key).alias(alias)).distinct()
 
 
@@ -36,12 +37,14 @@ def unpaid_orders(orders_silver: DataFrame, payments_silver: DataFrame) -> DataF
 
 
 def orphan_payments(payments_silver: DataFrame, orders_silver: DataFrame) -> DataFrame:
+    """Payments whose order_id is NULL or matches no conformed order."""
     return unmatched_children(payments_silver, "order_id", orders_silver, "order_id").select(
         "payment_id", "order_id", "amount", "paid_at"
     )
 
 
 def orders_unknown_customer(orders_silver: DataFrame, customers_silver: DataFrame) -> DataFrame:
+    """Orders whose customer_id is NULL or matches no conformed customer."""
     return unmatched_children(orders_silver, "customer_id", customers_silver, "customer_id").select(
         "order_id", "customer_id", "order_date"
     )
@@ -74,6 +77,7 @@ def link_report(relation: str, child: DataFrame, ref: str, parent: DataFrame, pa
 def referential_integrity_report(
     orders_silver: DataFrame, customers_silver: DataFrame, payments_silver: DataFrame
 ) -> DataFrame:
+    """Two link reports: orders to customers and payments to orders."""
     return link_report("order_customer", orders_silver, "customer_id", customers_silver, "customer_id").unionByName(
         link_report("payment_order", payments_silver, "order_id", orders_silver, "order_id")
     )

@@ -74,6 +74,7 @@ def utc_text(ts: Column) -> Column:
 
 
 def as_text(value: Column, data_type: str) -> Column:
+    """A typed value as text: money with two decimals, instants in UTC, the rest as cast."""
     if data_type == "double":
         return format_money(value)
     if data_type == "timestamp":

@@ -22,6 +22,7 @@ class Rule:
 
 
 def not_null(column: str, name: str | None = None) -> Rule:
+    """Rows whose column is NULL."""
     return Rule(name or f"{column}_not_null", F.count_if(F.col(column).isNull()))
 
 
@@ -75,6 +76,7 @@ def gate(df: DataFrame, rules: list[Rule]) -> list:
 
 
 def silver_rules(key: str, money: str | None) -> list[Rule]:
+    """Key completeness, key uniqueness and, when given, non-negative money."""
     rules = [not_null(key, "key_not_null"), unique(key, "key_unique")]
     if money is not None:
         rules.append(non_negative(money, "money_non_negative"))

@@ -70,10 +70,12 @@ def revenue_by_country(orders_silver: DataFrame, customers_silver: DataFrame) ->
 
 
 def month_of(day: Column) -> Column:
+    """First day of the date's month."""
     return F.trunc(day, "month")
 
 
 def revenue_by_month(orders_silver: DataFrame) -> DataFrame:
+    """Revenue and orders per order month and currency (NULL one group each)."""
     return orders_silver.groupBy(month_of(F.col("order_date")).alias("month"), "currency").agg(
         round_money(F.sum(line_total(F.col("quantity"), F.col("unit_price")))).alias("total_revenue"),
         F.count(F.lit(1)).alias("orders"),
@@ -81,6 +83,7 @@ def revenue_by_month(orders_silver: DataFrame) -> DataFrame:
 
 
 def revenue_by_product(orders_silver: DataFrame) -> DataFrame:
+    """Revenue, units and orders per product text, compared exactly."""
     return orders_silver.groupBy("product").agg(
         round_money(F.sum(line_total(F.col("quantity"), F.col("unit_price")))).alias("total_revenue"),
         F.sum("quantity").cast("long").alias("units"),
@@ -89,6 +92,7 @@ def revenue_by_product(orders_silver: DataFrame) -> DataFrame:
 
 
 def order_status_summary(orders_silver: DataFrame) -> DataFrame:
+    """Orders and revenue per status text, compared exactly."""
     return orders_silver.groupBy("status").agg(
         F.count(F.lit(1)).alias("orders"),
         round_money(F.sum(line_total(F.col("quantity"), F.col("unit_price")))).alias("total_revenue"),
@@ -112,6 +116,7 @@ def customer_order_summary(orders_silver: DataFrame, customers_silver: DataFrame
 
 
 def payments_by_method_day(payments_silver: DataFrame) -> DataFrame:
+    """Payments and amount per UTC day of paid_at and payment method."""
     return payments_silver.groupBy(utc_date(F.col("paid_at")).alias("day"), "method").agg(
         F.count(F.lit(1)).alias("payments"),
         round_money(F.sum("amount")).alias("total_amount"),

@@ -27,14 +27,17 @@ def draw(seed: int, column: str, row_id: Column, size: int) -> Column:
 
 
 def pick(values: list[str], seed: int, column: str, row_id: Column) -> Column:
+    """A value drawn uniformly from ``values``."""
     return F.element_at(F.array(*[F.lit(v) for v in values]), draw(seed, column, row_id, len(values)) + 1)
 
 
 def ids(spark: SparkSession, n: int) -> DataFrame:
+    """Row ids 1..n as ``row_id``."""
     return spark.range(1, n + 1).withColumnRenamed("id", "row_id")
 
 
 def generate_customers(spark: SparkSession, n: int, seed: int) -> DataFrame:
+    """Customers 1..n: fixed name and e-mail, drawn country and signup date."""
     rid = F.col("row_id")
     return ids(spark, n).select(
         rid.cast("int").alias("customer_id"),
@@ -46,6 +49,7 @@ def generate_customers(spark: SparkSession, n: int, seed: int) -> DataFrame:
 
 
 def generate_orders(spark: SparkSession, n: int, customers: int, seed: int) -> DataFrame:
+    """Orders 1..n with customers drawn from 1..customers and the sample's value domains."""
     rid = F.col("row_id")
     return ids(spark, n).select(
         rid.cast("int").alias("order_id"),

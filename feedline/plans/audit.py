@@ -19,6 +19,7 @@ FEEDS = (ORDERS, CUSTOMERS, PAYMENTS)
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Union DataFrames of one schema by column name."""
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
@@ -87,6 +88,7 @@ def conflicting_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def declared_contracts(spark: SparkSession, tables_dir: str) -> dict:
+    """The contracts declared in the folder's ``feed_columns`` table."""
     return contracts_from_table(read_table(spark, tables_dir, "feed_columns"))
 
 

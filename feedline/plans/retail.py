@@ -33,6 +33,7 @@ def typed_feed_records(
 
 
 def store_silver(spark: SparkSession, tables_dir: str, contract: Contract, output: str | None) -> DataFrame:
+    """Conform a feed and store its silver table under a fresh folder (or ``output``)."""
     location = output or new_run_dir(spark, f"{contract.feed}_silver")
     return store_table(silver_rows(spark, tables_dir, contract), location)
 

@@ -47,6 +47,7 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFra
 
 
 def local_path(uri: str) -> str:
+    """The local path of a ``file:`` URI (or a plain path); other URIs unchanged."""
     parsed = urlparse(uri)
     return unquote(parsed.path) if parsed.scheme in ("", "file") else uri
 
@@ -63,12 +64,14 @@ def open_binary(uri: str):
 
 
 def first_line(uri: str) -> str:
+    """A file's first line, decoded as UTF-8."""
     with open_binary(uri) as handle:
         raw = handle.readline()
     return raw.decode("utf-8").rstrip("\r\n")
 
 
 def parse_header(line: str) -> list[str]:
+    """Split a CSV header line into names (quoted names may hold commas)."""
     return next(csv.reader(io.StringIO(line)), [])
 
 

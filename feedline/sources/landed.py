@@ -51,6 +51,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def feed_files(spark: SparkSession, tables_dir: str, feed: str | None = None) -> DataFrame:
+    """The landed-file register, optionally of one feed."""
     files = read_table(spark, tables_dir, "feed_files")
     if feed is not None:
         files = files.where(F.col("feed") == feed)
@@ -58,6 +59,7 @@ def feed_files(spark: SparkSession, tables_dir: str, feed: str | None = None) ->
 
 
 def feed_records(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+    """A feed's landed records (``file_id, row_no, fields``), spread over task slots."""
     return spread(read_table(spark, tables_dir, record_table(feed)))
 
 
@@ -72,6 +74,7 @@ def has_records(tables_dir: str, feed: str) -> bool:
 
 
 def position_column(name: str) -> str:
+    """Name of the column holding a header name's position."""
     return f"_pos_{name}"
 
 
