@@ -94,10 +94,12 @@ def regions_with_hits(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> I
 
 
 def longest_overlap(equal: np.ndarray) -> tuple[int, int]:
-    """Start and end of the longest stretch in which ``MIN_EQUAL`` of the words are equal."""
+    """Start and end of the longest stretch that begins and ends on an equal word and in which
+    ``MIN_EQUAL`` of the words are equal."""
     total = np.r_[0.0, np.cumsum(equal - MIN_EQUAL)]
     length = np.arange(len(total))[None, :] - np.arange(len(total))[:, None]
     length[total[None, :] - total[:, None] < -1e-9] = 0
+    length *= np.r_[equal, 0].astype(int)[:, None] * np.r_[0, equal].astype(int)[None, :]
     start, end = np.unravel_index(length.argmax(), length.shape)
     return int(start), int(end)
 

@@ -78,6 +78,15 @@ class Words:
         text = self.text
         return mix((total[k:] - total[:-k]) * down[: n - k + 1]), text[k - 1 :] == text[: n - k + 1]
 
+    def repeated_windows(self, k: int) -> np.ndarray:
+        """First words of the k-word windows found twice or more in their text."""
+        hashes, whole = self.windows(k)
+        at = np.flatnonzero(whole)
+        key = mix(hashes[at] + self.text[at].astype(np.uint64) * np.uint64(BASE))
+        order = np.argsort(key)
+        same = key[order][1:] == key[order][:-1]
+        return at[order[np.r_[same, False] | np.r_[False, same]]] if len(at) else at
+
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts joined, and the offset of each text in them; null is empty."""
