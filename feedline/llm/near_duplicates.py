@@ -5,7 +5,8 @@
    hashes that several sets have bring candidates together in tiles; a tile holds sets in order of
    size, so each meets only the band of sizes that can reach the threshold.
 3. Each set has a bitmap of the parity of hashed n-grams.  The bits in which two bitmaps differ
-   bound the n-grams that only one set has from below, hence the overlap from above.
+   bound the n-grams that only one set has from below, hence the overlap from above.  Tiles hold
+   short bitmaps; the pairs they leave are tested once more by bitmaps as long as the sets.
 4. What is left is decided by intersecting the sorted sets.
 
 A first round tests, for each set, only the most similar candidate of a tile, which links most
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.llm.words import BASE, hash_filter, in_filter, list_array, mix, slices, split_words
+from feedline.llm.words import BASE, binary_array, hash_filter, in_filter, list_array, mix, slices, split_words
 from feedline.operators.components import connected_components
 from feedline.sources.landed import read_table
 from feedline.sources.tables import new_run_dir, shared_dir, store_table
@@ -61,42 +62,55 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return value, np.searchsorted(owner, np.arange(len(texts) + 1))
 
 
+def set_ids(value: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A number for each set that does not depend on order."""
+    sums = np.zeros(len(value) + 1, np.uint64)
+    np.cumsum(mix(value + np.uint64(BASE)), out=sums[1:])
+    return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
+
+
 def describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, identity, parity bitmap and smallest hashes of each document's set."""
+    """Size, identity, parity bitmap and smallest hashes of each document's set.  A bitmap has at
+    least as many bits as the set has n-grams, in a power of two."""
     for batch in slices(batches):
         value, first = shingle_sets(batch.column("text"))
         n = np.diff(first)
         owner = np.repeat(np.arange(len(n)), n)
-        sums = np.zeros(len(value) + 1, np.uint64)
-        np.cumsum(mix(value + np.uint64(BASE)), out=sums[1:])
-        bits = np.bincount(owner * SIGNATURE_BITS + (value % np.uint64(SIGNATURE_BITS)).astype(np.int64), minlength=len(n) * SIGNATURE_BITS)
-        signature = np.packbits((bits & 1).astype(np.uint8).reshape(len(n), -1), axis=1)
+        width = SIGNATURE_BITS << np.ceil(np.log2(np.maximum(n / SIGNATURE_BITS, 1))).astype(np.int64)
+        ends = np.cumsum(width)
+        place = (ends - width)[owner] + (value & (width[owner] - 1).astype(np.uint64)).astype(np.int64)
+        bits = np.packbits((np.bincount(place, minlength=width.sum()) & 1).astype(np.uint8))
+        signature = binary_array(bits, np.r_[0, ends // 8])
         prefix = np.where(n > 0, n - -(-n * SIMILAR // OF) + 1, 0)
         inside = np.arange(len(value)) - first[owner] < prefix[owner]
-        identity = mix(sums[first[1:]] - sums[first[:-1]] + n.astype(np.uint64))
+        smallest = list_array(value[inside], np.r_[0, np.cumsum(prefix)])
         yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id"), pa.array(n), pa.array(identity.view(np.int64)),
-                pa.array([row.tobytes() for row in signature], pa.binary()),
-                list_array(value[inside], np.r_[0, np.cumsum(prefix)]),
-            ],
-            ["doc_id", "n_shingles", "set_id", "signature", "smallest"],
+            [batch.column("doc_id"), batch.column("doc_hash"), pa.array(n), pa.array(set_ids(value, first)), signature, smallest],
+            ["doc_id", "doc_hash", "n_shingles", "set_id", "signature", "smallest"],
         )
 
 
+def folded(signature: bytes, size: int) -> np.ndarray:
+    """A bitmap folded to ``size`` bytes; parities add up, so it is the smaller bitmap of the set."""
+    return np.bitwise_xor.reduce(np.frombuffer(signature, np.uint64).reshape(-1, size // 8), axis=0)
+
+
 def shared_hashes(batches: Iterator[pa.RecordBatch], shared: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Keep, of each set's smallest hashes, those that another set may have."""
+    """Keep, of each set's smallest hashes, those that another set may have.  Equal sets of one batch
+    are taken once, so a large group of copies is thinned out before it is exchanged."""
     for batch in batches:
+        batch = batch.take(pa.array(np.unique(batch.column("set_id").to_numpy(), return_index=True)[1]))
         lists = batch.column("smallest")
         value = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
         owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
         kept = in_filter(shared, value)
-        rows = pa.array(owner[kept])
+        small = [folded(s, SIGNATURE_BITS // 8).tobytes() for s in batch.column("signature").to_pylist()]
+        small, rows = pa.array(small, pa.binary()), pa.array(owner[kept])
         for at in range(0, len(rows), 1 << 14):
             part = rows.slice(at, 1 << 14)
-            columns = [batch.column(c).take(part) for c in ("set_id", "n_shingles", "signature")]
+            columns = [batch.column(c).take(part) for c in ("set_id", "n_shingles")]
             hashes = pa.array(value[kept][at : at + (1 << 14)].view(np.int64))
-            yield pa.RecordBatch.from_arrays([*columns, hashes], ["set_id", "n_shingles", "signature", "hash"])
+            yield pa.RecordBatch.from_arrays([*columns, small.take(part), hashes], ["set_id", "n_shingles", "signature", "hash"])
 
 
 def candidates(batches: Iterator[pa.RecordBatch], nearest: bool) -> Iterator[pa.RecordBatch]:
@@ -123,8 +137,8 @@ def candidates(batches: Iterator[pa.RecordBatch], nearest: bool) -> Iterator[pa.
             i, j = rows[open_pair], other[open_pair]
             apart = np.bitwise_count(signature[i] ^ signature[j]).sum(axis=1, dtype=np.int64)
             total = n[i] + n[j]
-            possible = (OF + SIMILAR) * (total - apart) >= 2 * SIMILAR * total
-            pairs.append((i[possible], j[possible], apart[possible]))
+            fits = (OF + SIMILAR) * (total - apart) >= 2 * SIMILAR * total
+            pairs.append((i[fits], j[fits], apart[fits]))
         i, j, apart = (np.concatenate(x) for x in zip(*pairs)) if pairs else (np.zeros(0, np.int64),) * 3
         if nearest and len(i):
             order = np.lexsort((apart, i))
@@ -144,7 +158,16 @@ def full_sets(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator
         batch = batch.filter(pa.array(in_filter(wanted, key)))
         if batch.num_rows:
             value, first = shingle_sets(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_hash"), list_array(value, first)], ["doc_hash", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(set_ids(value, first)), list_array(value, first)], ["set_id", "shingles"])
+
+
+def possible(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The pairs that their whole bitmaps leave possible."""
+    for frame in frames:
+        size = np.minimum(frame.x.map(len), frame.y.map(len))
+        apart = [np.bitwise_count(folded(x, s) ^ folded(y, s)).sum(dtype=np.int64) for x, y, s in zip(frame.x, frame.y, size)]
+        total = frame.nx + frame.ny
+        yield frame.loc[(OF + SIMILAR) * (total - np.array(apart, np.int64)) >= 2 * SIMILAR * total, ["a", "b"]]
 
 
 def linked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,31 +184,32 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     shared_dir(spark)
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc_hash"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = keyed.select(F.struct("doc_id", "doc_hash").alias("doc_id"), "text").mapInArrow(
+    described = keyed.mapInArrow(
         describe_sets,
-        "doc_id struct<doc_id: long, doc_hash: long>, n_shingles long, set_id long, signature binary, smallest array<long>",
+        "doc_id long, doc_hash long, n_shingles long, set_id long, signature binary, smallest array<long>",
     )
-    described = store_table(described.select("doc_id.*", "n_shingles", "set_id", "signature", "smallest"), new_run_dir(spark, "sets"))
+    described = store_table(described, new_run_dir(spark, "sets"))
     members = described.select("doc_id", "doc_hash", "n_shingles", "set_id")
 
-    hashes = described.select(F.explode("smallest").alias("hash")).groupBy("hash").count().where("count > 1")
-    shared = spark.sparkContext.broadcast(hash_filter(hashes, "hash", FILTER_BITS))
-    postings = (
-        described.select("set_id", "n_shingles", "signature", "smallest")
-        .mapInArrow(lambda b: shared_hashes(b, shared.value), "set_id long, n_shingles long, signature binary, hash long")
-        .groupBy("hash", "set_id")
-        .agg(F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
-    )
-    postings = store_table(postings, new_run_dir(spark, "postings"))
-    sizes = postings.groupBy("hash").agg(F.ceil(F.count("*") / TILE_ROWS).alias("blocks"), F.count("*").alias("n")).where("n > 1")
+    counts = described.select(F.explode("smallest").alias("hash")).groupBy("hash").agg(F.count("*").alias("n"))
+    counts = store_table(counts.where("n > 1"), new_run_dir(spark, "hashes"))
+    shared = spark.sparkContext.broadcast(hash_filter(counts, "hash", FILTER_BITS))
+    blocks = counts.where(F.col("n") > TILE_ROWS).select("hash", F.ceil(F.col("n") / TILE_ROWS).alias("blocks"))
+    blocks = store_table(blocks, new_run_dir(spark, "blocks"))
 
     block = F.pmod(F.xxhash64("set_id"), "blocks")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    placed = postings.join(sizes.drop("n"), "hash").select("*", block.alias("block"), other)
-    placed = placed.select(
-        F.xxhash64("hash", F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
-        F.when(F.col("block") == F.col("other"), -1).otherwise((F.col("block") < F.col("other")).cast("int")).alias("side"),
-        "set_id", "n_shingles", "signature",
+    placed = (
+        described.select("set_id", "n_shingles", "signature", "smallest")
+        .mapInArrow(lambda b: shared_hashes(b, shared.value), "set_id long, n_shingles long, signature binary, hash long")
+        .join(blocks, "hash", "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .select("*", block.alias("block"), other)
+        .select(
+            F.xxhash64("hash", F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
+            F.when(F.col("block") == F.col("other"), -1).otherwise((F.col("block") < F.col("other")).cast("int")).alias("side"),
+            "set_id", "n_shingles", "signature",
+        )
     )
 
     def pairs(labels: DataFrame | None) -> DataFrame:
@@ -195,23 +219,24 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
             rows = rows.withColumn("label", F.coalesce("component", "set_id")).drop("component")
         rows = rows.repartition("tile").sortWithinPartitions("tile", "n_shingles")
         find = partial(candidates, nearest=labels is None)
-        return rows.mapInArrow(find, "a long, b long").distinct().checkpoint()
+        found = rows.mapInArrow(find, "a long, b long").distinct().checkpoint()
+        bitmaps = described.join(found.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id", "left_semi")
+        bitmaps = bitmaps.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("signature").alias("bits"))
+        side = lambda node, n, bits: bitmaps.select(F.col("set_id").alias(node), F.col("n").alias(n), F.col("bits").alias(bits))
+        both = found.join(side("a", "nx", "x"), "a").join(side("b", "ny", "y"), "b")
+        return both.mapInPandas(possible, "a long, b long").checkpoint()
 
     def verified(found: DataFrame) -> DataFrame:
         nodes = found.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        holders = members.groupBy("set_id").agg(F.min("doc_hash").alias("doc_hash")).join(nodes, "set_id").checkpoint()
+        holders = members.join(nodes, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_hash").alias("doc_hash"))
         wanted = spark.sparkContext.broadcast(hash_filter(holders, "doc_hash"))
-        sets = (
-            keyed.select("doc_hash", "text")
-            .mapInArrow(lambda b: full_sets(b, wanted.value), "doc_hash long, shingles array<long>")
-            .join(holders, "doc_hash")
-            .dropDuplicates(["set_id"])
-            .select("set_id", "shingles")
+        sets = keyed.select("doc_hash", "text").mapInArrow(
+            lambda b: full_sets(b, wanted.value), "set_id long, shingles array<long>"
         )
         left = found.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
         return left.join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b").mapInPandas(
             linked, "a long, b long"
-        ).checkpoint()
+        ).distinct().checkpoint()
 
     links = verified(pairs(None))
     components = connected_components(links)

@@ -25,16 +25,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.llm.fm_index import FMIndex
-from feedline.llm.words import Words, hash_filter, in_filter, list_array, mix, powers, slices, split_words
+from feedline.llm.words import Words, binary_array, binary_parts, hash_filter, in_filter, list_array, slices, split_words
 from feedline.sources.landed import read_table
 from feedline.sources.tables import new_run_dir, shared_dir, store_table
 
 WINDOW = 20
 ANCHOR = 8
 PACK = 5
+SYMBOL_BYTES = 5
 FILTER_BITS = 28
-#: Words that one index holds, and stretches under one hash that are indexed together.
-SHARD_WORDS = 1 << 19
+#: Symbols that one index holds, and stretches under one hash that are indexed together.
+SHARD_SYMBOLS = 1 << 19
 BLOCK_STRETCHES = 8192
 LAST_ID = (1 << 63) - 1
 
@@ -76,22 +77,26 @@ def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def shared_stretches(batches: Iterator[pa.RecordBatch], shared: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The word hashes of the stretches whose least hash may occur elsewhere."""
+    """The symbols of the stretches whose least hash may occur elsewhere: for each word but the last
+    four, a 40-bit hash of the five words from it on."""
     for batch in slices(batches):
         words = split_words(batch.column("text"))
         at, size, key = stretches(words)
         kept = in_filter(shared, key)
-        at, size, key = at[kept], size[kept] + WINDOW - 1, key[kept]
-        text = words.text[at] if len(at) else at
+        at, size, key = at[kept], size[kept] + WINDOW - PACK, key[kept]
+        if not len(at):
+            continue
+        symbols = words.windows(PACK)[0].view(np.uint8).reshape(-1, 8)[:, :SYMBOL_BYTES]
+        text = words.text[at]
         ends = np.cumsum(size)
         inside = np.arange(size.sum()) + np.repeat(at - (ends - size), size)
         rows = pa.array(text)
         table = pa.RecordBatch.from_arrays(
             [
                 pa.array(key.view(np.int64)), batch.column("doc").take(rows), batch.column("doc_key").take(rows),
-                pa.array(at - words.first[text]), list_array(words.hashes[inside], np.r_[0, ends]),
+                pa.array(at - words.first[text]), binary_array(symbols[inside].ravel(), np.r_[0, ends] * SYMBOL_BYTES),
             ],
-            ["anchor", "doc", "doc_key", "start", "words"],
+            ["anchor", "doc", "doc_key", "start", "symbols"],
         )
         for part in range(0, table.num_rows, 1 << 13):
             yield table.slice(part, 1 << 13)
@@ -101,25 +106,17 @@ def find_repeats(table: pa.Table) -> pa.RecordBatch:
     """Index the stretches of a shard, stream them through, and report words to remove."""
     column = lambda name: table[name].to_numpy()
     doc, key, start, indexed, searched = (column(c) for c in ("doc", "doc_key", "start", "indexed", "searched"))
-    lists = table["words"].combine_chunks()
-    hashes = lists.flatten().to_numpy().view(np.uint64)
-    size = lists.value_lengths().to_numpy().astype(np.int64)
+    data, offsets = binary_parts(table["symbols"].combine_chunks())
+    value = np.zeros((len(data) // SYMBOL_BYTES, 8), np.uint8)
+    value[:, :SYMBOL_BYTES] = data.reshape(-1, SYMBOL_BYTES)
+    names, symbol = np.unique(value.view(np.uint64).ravel(), return_inverse=True)
+    symbol = symbol + 1
+    size = np.diff(offsets) // SYMBOL_BYTES
     row = np.repeat(np.arange(len(size)), size)
-    place = np.arange(len(hashes)) - np.repeat(np.cumsum(size) - size, size)
-
-    # a symbol for the five words from each position on; 0 where a stretch ends before
-    up, down = powers(len(hashes) + 1)
-    total = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * up[:-1], out=total[1:])
-    packed = mix((total[PACK:] - total[:-PACK]) * down[: len(hashes) - PACK + 1])
-    whole = np.zeros(len(hashes), bool)
-    whole[: len(packed)] = place[: len(packed)] + PACK <= size[row[: len(packed)]]
-    names, number = np.unique(packed[whole[: len(packed)]], return_inverse=True)
-    symbol = np.zeros(len(hashes), np.int64)
-    symbol[whole] = number + 1
+    place = np.arange(len(symbol)) - np.repeat(np.cumsum(size) - size, size)
 
     # every fifth position follows another: five interleaved readings of each stretch, each ended by 0
-    order = np.flatnonzero((symbol > 0) & indexed[row])
+    order = np.flatnonzero(indexed[row])
     reading = row[order] * PACK + place[order] % PACK
     order = order[np.argsort(reading, kind="stable")]
     reading = np.sort(reading)
@@ -128,7 +125,7 @@ def find_repeats(table: pa.Table) -> pa.RecordBatch:
     text[at] = symbol[order]
     index = FMIndex(text, len(names) + 1, WINDOW // PACK)
 
-    window = np.flatnonzero(searched[row] & (place + WINDOW <= size[row]))
+    window = np.flatnonzero(searched[row] & (place + WINDOW - PACK < size[row]))
     patterns = symbol[window[:, None] + np.arange(0, WINDOW, PACK)]
     matched, low, high = index.search(patterns)
     full = matched == WINDOW // PACK
@@ -163,11 +160,11 @@ def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             continue
         tile = batch.column("tile").to_numpy()
         cuts = np.r_[0, np.flatnonzero(np.diff(tile)) + 1, len(tile)]
-        offsets = batch.column("words").offsets.to_numpy()
+        offsets = binary_parts(batch.column("symbols"))[1] // SYMBOL_BYTES
         at = 0
         for cut, to in zip(cuts[:-1], cuts[1:]):
             same = cut == 0 and waiting and waiting[-1].column("tile")[-1].as_py() == tile[0]
-            if held + offsets[cut] - offsets[at] >= SHARD_WORDS and not same:
+            if held + offsets[cut] - offsets[at] >= SHARD_SYMBOLS and not same:
                 waiting.append(batch.slice(at, cut - at))
                 yield find_repeats(pa.Table.from_batches(waiting))
                 waiting, held, at = [], 0, cut
@@ -209,33 +206,27 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"), F.xxhash64("doc_id", "text").alias("doc_key"), "text"
     )
     seen = keyed.select("text").mapInArrow(anchors, "anchors array<long>").select(F.explode("anchors").alias("anchor"))
-    twice = seen.groupBy("anchor").count().where("count > 1")
-    shared = spark.sparkContext.broadcast(hash_filter(twice, "anchor", FILTER_BITS))
-    found = keyed.mapInArrow(
-        lambda b: shared_stretches(b, shared.value), "anchor long, doc long, doc_key long, start long, words array<long>"
-    )
-    found = store_table(found, new_run_dir(spark, "stretches"))
-    blocks = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    blocks = blocks.select("anchor", F.ceil(F.col("n") / BLOCK_STRETCHES).alias("blocks"))
-    small = found.join(blocks.where("blocks > 1"), "anchor", "left_anti").selectExpr("anchor AS tile", "*", "true AS indexed", "true AS searched")
-    block = F.pmod(F.xxhash64("doc_key", "start"), "blocks")
-    pairs = F.explode(F.expr("transform(sequence(0L, blocks - 1), i -> array(struct(block AS i, i AS s), struct(i AS i, block AS s)))"))
-    large = (
-        found.join(blocks.where("blocks > 1"), "anchor")
-        .withColumn("block", block)
-        .withColumn("pair", pairs)
-        .withColumn("role", F.explode(F.array_distinct("pair")))
+    counts = store_table(seen.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), new_run_dir(spark, "anchors"))
+    shared = spark.sparkContext.broadcast(hash_filter(counts, "anchor", FILTER_BITS))
+    blocks = counts.where(F.col("n") > BLOCK_STRETCHES)
+    blocks = store_table(blocks.select("anchor", F.ceil(F.col("n") / BLOCK_STRETCHES).alias("blocks")), new_run_dir(spark, "blocks"))
+
+    # a stretch is indexed in its own block and searched for in every block
+    roles = "transform(sequence(0L, blocks - 1), i -> array(struct(block AS i, i AS s), struct(i AS i, block AS s)))"
+    found = (
+        keyed.mapInArrow(
+            lambda b: shared_stretches(b, shared.value), "anchor long, doc long, doc_key long, start long, symbols binary"
+        )
+        .join(blocks, "anchor", "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .withColumn("block", F.pmod(F.xxhash64("doc_key", "start"), "blocks"))
+        .withColumn("role", F.explode(F.array_distinct(F.flatten(F.expr(roles)))))
         .select(
-            F.xxhash64("anchor", "role.i", "role.s").alias("tile"), *found.columns,
+            F.xxhash64("anchor", "role.i", "role.s").alias("tile"), "doc", "doc_key", "start", "symbols",
             (F.col("role.i") == F.col("block")).alias("indexed"), (F.col("role.s") == F.col("block")).alias("searched"),
         )
     )
-    spans = (
-        small.unionByName(large)
-        .repartition("tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(search_shards, "doc_key long, begin long, end long")
-    )
+    spans = found.repartition("tile").sortWithinPartitions("tile").mapInArrow(search_shards, "doc_key long, begin long, end long")
     return spans.groupBy("doc_key").agg(F.collect_set(F.struct("begin", "end")).alias("removed"))
 
 

@@ -90,8 +90,9 @@ class Words:
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts joined, and the offset of each text in them; null is empty."""
-    texts = texts.cast(pa.large_string())
-    texts = texts.fill_null("") if texts.null_count else texts
+    if not pa.types.is_large_binary(texts.type):
+        texts = texts.cast(pa.large_string())
+        texts = texts.fill_null("") if texts.null_count else texts
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
@@ -142,6 +143,17 @@ def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int64)))
 
 
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Arrow binary values from one byte array."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def binary_parts(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of Arrow binary values joined, and the offset of each value in them."""
+    return text_bytes(values.cast(pa.large_binary()))
+
+
 def hash_filter(hashes: DataFrame, column: str, bits: int = 26) -> np.ndarray:
     """A membership filter of fixed size, ``2 ** bits`` bits, with two bits for each value.
 

@@ -41,7 +41,7 @@ def test_search_finds_every_occurrence():
 @pytest.mark.parametrize("block, shard", [(2, 300), (8192, 1 << 19)])
 def test_matches_brute_force(spark, monkeypatch, block, shard):
     monkeypatch.setattr(rp, "BLOCK_STRETCHES", block)
-    monkeypatch.setattr(rp, "SHARD_WORDS", shard)
+    monkeypatch.setattr(rp, "SHARD_SYMBOLS", shard)
     r = random.Random(4)
     fresh = lambda n: [f"w{r.randrange(3000)}" for _ in range(n)]
     passages = [fresh(n) for n in (19, 20, 21, 25, 60, 150)]
