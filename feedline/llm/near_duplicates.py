@@ -1,8 +1,8 @@
 """Exact similarity join: documents whose word 5-gram sets have a Jaccard similarity of 0.8 or more.
 
 1. Documents with equal sets are one class and go on as one.
-2. Two linked sets share one of their smallest hashes, a fifth of each set.  Those of these
-   hashes that several sets have bring candidates together in tiles; a tile holds sets in order of
+2. Two linked sets share one of their first hashes, a fifth of each set, in an order that puts
+   n-grams of many documents last.  Those of these hashes that several sets have bring candidates together in tiles; a tile holds sets in order of
    size, so each meets only the band of sizes that can reach the threshold.
 3. Each set has a bitmap of the parity of hashed n-grams.  The bits in which two bitmaps differ
    bound the n-grams that only one set has from below, hence the overlap from above.  Tiles hold
@@ -40,6 +40,8 @@ SIGNATURE_BITS = 512
 FILTER_BITS = 28
 #: Sets of one n-gram that are compared in one place; larger groups are cut into more tiles.
 TILE_ROWS = 2048
+#: N-grams of more documents than this are common: they come last in the order of hashes.
+COMMON = 16
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,9 +71,23 @@ def set_ids(value: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
-def describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, identity, parity bitmap and smallest hashes of each document's set.  A bitmap has at
-    least as many bits as the set has n-grams, in a power of two."""
+def prefix_sizes(n: np.ndarray) -> np.ndarray:
+    """How many first hashes of a set, in any common order, every linked set shares one of."""
+    return np.where(n > 0, n - -(-n * SIMILAR // OF) + 1, 0)
+
+
+def first_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The smallest hashes of each set."""
+    for batch in slices(batches):
+        value, first = shingle_sets(batch.column("text"))
+        size = prefix_sizes(np.diff(first))
+        inside = np.arange(len(value)) - np.repeat(first[:-1], np.diff(first)) < np.repeat(size, np.diff(first))
+        yield pa.RecordBatch.from_arrays([list_array(value[inside], np.r_[0, np.cumsum(size)])], ["smallest"])
+
+
+def describe_sets(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Size, identity, parity bitmap and first hashes of each document's set, common ones last.  A
+    bitmap has at least as many bits as the set has n-grams, in a power of two."""
     for batch in slices(batches):
         value, first = shingle_sets(batch.column("text"))
         n = np.diff(first)
@@ -81,11 +97,13 @@ def describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         place = (ends - width)[owner] + (value & (width[owner] - 1).astype(np.uint64)).astype(np.int64)
         bits = np.packbits((np.bincount(place, minlength=width.sum()) & 1).astype(np.uint8))
         signature = binary_array(bits, np.r_[0, ends // 8])
-        prefix = np.where(n > 0, n - -(-n * SIMILAR // OF) + 1, 0)
+        identity = pa.array(set_ids(value, first))
+        prefix = prefix_sizes(n)
+        value = value[np.argsort(owner * 2 + in_filter(common, value), kind="stable")]
         inside = np.arange(len(value)) - first[owner] < prefix[owner]
         smallest = list_array(value[inside], np.r_[0, np.cumsum(prefix)])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("doc_hash"), pa.array(n), pa.array(set_ids(value, first)), signature, smallest],
+            [batch.column("doc_id"), batch.column("doc_hash"), pa.array(n), identity, signature, smallest],
             ["doc_id", "doc_hash", "n_shingles", "set_id", "signature", "smallest"],
         )
 
@@ -184,15 +202,17 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     shared_dir(spark)
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc_hash"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    explode = lambda df: df.select(F.explode("smallest").alias("hash")).groupBy("hash").agg(F.count("*").alias("n"))
+    often = explode(keyed.select("text").mapInArrow(first_hashes, "smallest array<long>")).where(F.col("n") > COMMON)
+    common = spark.sparkContext.broadcast(hash_filter(often, "hash", FILTER_BITS))
     described = keyed.mapInArrow(
-        describe_sets,
+        lambda b: describe_sets(b, common.value),
         "doc_id long, doc_hash long, n_shingles long, set_id long, signature binary, smallest array<long>",
     )
     described = store_table(described, new_run_dir(spark, "sets"))
     members = described.select("doc_id", "doc_hash", "n_shingles", "set_id")
 
-    counts = described.select(F.explode("smallest").alias("hash")).groupBy("hash").agg(F.count("*").alias("n"))
-    counts = store_table(counts.where("n > 1"), new_run_dir(spark, "hashes"))
+    counts = store_table(explode(described).where("n > 1"), new_run_dir(spark, "hashes"))
     shared = spark.sparkContext.broadcast(hash_filter(counts, "hash", FILTER_BITS))
     blocks = counts.where(F.col("n") > TILE_ROWS).select("hash", F.ceil(F.col("n") / TILE_ROWS).alias("blocks"))
     blocks = store_table(blocks, new_run_dir(spark, "blocks"))

@@ -35,7 +35,7 @@ PACK = 5
 SYMBOL_BYTES = 5
 FILTER_BITS = 28
 #: Symbols that one index holds, and stretches under one hash that are indexed together.
-SHARD_SYMBOLS = 1 << 19
+SHARD_SYMBOLS = 1 << 17
 BLOCK_STRETCHES = 8192
 LAST_ID = (1 << 63) - 1
 
