@@ -26,7 +26,7 @@ from feedline.sources.landed import read_table
 
 #: Most documents to learn from, of each language.
 SAMPLE = 250
-LANDMARKS = 500
+LANDMARKS = 240
 RIDGE = 1e-2
 LENGTHS = (2, 3, 4)
 SLOTS = 1 << 15
@@ -62,19 +62,26 @@ def presence_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(bits, pa.binary())], ["lang", "grams"])
 
 
-def fit(grams: np.ndarray, languages: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Languages, slot weights and offsets of the one-versus-rest ridge regressions."""
+def normalised(grams: list[bytes]) -> np.ndarray:
+    """Presence vectors of unit length from packed bits."""
+    x = np.unpackbits(np.frombuffer(b"".join(grams), np.uint8).reshape(len(grams), -1), axis=1).astype(np.float32)
+    return x / np.sqrt(np.maximum(x.sum(axis=1, keepdims=True), 1))
+
+
+def fit(grams: list[bytes], languages: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Languages, slot weights and offsets of the one-versus-rest ridge regressions.  Only the
+    landmarks' vectors are unpacked at once."""
     names = sorted(set(languages))
-    x = grams / np.sqrt(np.maximum(grams.sum(axis=1, keepdims=True), 1))
     y = np.where(languages[:, None] == np.array(names)[None, :], 1.0, -1.0)
     offset = y.mean(axis=0)
-    chosen = np.random.default_rng(0).permutation(len(x))[:LANDMARKS]
-    landmarks = x[chosen]
+    chosen = np.random.default_rng(0).permutation(len(grams))[:LANDMARKS]
+    landmarks = normalised([grams[i] for i in chosen])
+    kernel = np.concatenate([normalised(grams[at : at + BLOCK]) @ landmarks.T for at in range(0, len(grams), BLOCK)])
     value, vector = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     keep = value > 1e-6 * value.max()
     root = vector[:, keep] / np.sqrt(value[keep])
-    mapped = (x @ landmarks.T) @ root
-    weight = np.linalg.solve(mapped.T @ mapped + RIDGE * len(x) * np.eye(keep.sum()), mapped.T @ (y - offset))
+    mapped = kernel @ root
+    weight = np.linalg.solve(mapped.T @ mapped + RIDGE * len(grams) * np.eye(keep.sum()), mapped.T @ (y - offset))
     return names, (landmarks.T @ (root @ weight)).astype(np.float32), offset.astype(np.float32)
 
 
@@ -103,11 +110,11 @@ def identify(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     spark = docs.sparkSession
     narrow = docs.where(~held_out() & F.col("lang").isNotNull()).select("doc_id", "lang")
     chosen = sample_per_class(narrow, "lang", sample).select("doc_id").distinct()
-    learn = docs.where("lang IS NOT NULL").select("doc_id", "lang", "text").join(chosen, "doc_id", "left_semi")
+    # at most ``sample`` ids of each language
+    learn = docs.where("lang IS NOT NULL").select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
     rows = learn.select("lang", "text").mapInArrow(presence_rows, "lang string, grams binary").collect()
     if rows:
-        grams = np.unpackbits(np.array([np.frombuffer(r.grams, np.uint8) for r in rows]), axis=1).astype(np.float32)
-        model = fit(grams, np.array([r.lang for r in rows]))
+        model = fit([bytes(r.grams) for r in rows], np.array([r.lang for r in rows]))
     else:
         model = (["und"], np.zeros((len(LENGTHS) * SLOTS, 1), np.float32), np.full(1, -1, np.float32))
     sent = spark.sparkContext.broadcast(model)

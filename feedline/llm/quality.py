@@ -109,7 +109,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, positives: int = POSITIVES
     web = docs.where(~held_out()).select("doc_id", F.lit(0).alias("class"))
     web = sample_per_class(web, "class", unlabelled).select("doc_id")
     chosen = trusted.withColumn("positive", F.lit(True)).unionByName(web.withColumn("positive", F.lit(False)))
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("positive", "text")
+    # at most ``positives + unlabelled`` ids
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("positive", "text")
     rows = rows.mapInArrow(feature_rows, "positive boolean, features binary").collect()
     x = np.array([np.frombuffer(r.features, np.float32) for r in rows]).reshape(len(rows), -1)
     is_positive = np.array([r.positive for r in rows], bool)
