@@ -37,7 +37,7 @@ SHINGLE_WORDS = 5
 #: The threshold as a fraction: 80 / 100.
 SIMILAR, OF = 4, 5
 SIGNATURE_BITS = 512
-FILTER_BITS = 28
+FILTER_BITS = 27
 #: Sets of one n-gram that are compared in one place; larger groups are cut into more tiles.
 TILE_ROWS = 2048
 #: N-grams of more documents than this are common: they come last in the order of hashes.

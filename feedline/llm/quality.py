@@ -24,8 +24,8 @@ from feedline.llm.words import slices, split_words, text_bytes
 from feedline.sources.landed import read_table
 
 #: Most documents to learn from: trusted positives, and unlabelled text.
-POSITIVES = 3000
-UNLABELLED = 6000
+POSITIVES = 1500
+UNLABELLED = 3000
 THRESHOLD = 0.7
 STEPS = 600
 
@@ -73,14 +73,15 @@ def feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
     """Weights and offset that minimise the non-negative positive-unlabelled logistic risk."""
-    x = np.concatenate([positive, unlabelled]).astype(np.float64)
-    mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-2
-    x = (x - mean) / spread
+    x = np.concatenate([positive, unlabelled])
+    mean, spread = x.mean(axis=0), x.std(axis=0) + np.float32(1e-2)
+    x -= mean
+    x /= spread
     n = len(positive)
     weight, offset = np.zeros(x.shape[1]), 0.0
     moment, square = np.zeros(len(weight) + 1), np.zeros(len(weight) + 1)
     for step in range(1, STEPS + 1):
-        value = 1 / (1 + np.exp(-np.clip(x @ weight + offset, -30, 30)))
+        value = 1 / (1 + np.exp(-np.clip(x @ weight.astype(np.float32) + offset, -30, 30)))
         loss = -np.log(1 - value + 1e-12)
         pull = np.zeros(len(x))
         if loss[n:].mean() - prior * loss[:n].mean() >= 0:
@@ -89,7 +90,7 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.
         else:
             pull[:n] = prior * value[:n] / n
             pull[n:] = -value[n:] / (len(x) - n)
-        slope = np.r_[x.T @ pull + 1e-4 * weight, pull.sum()]
+        slope = np.r_[x.T @ pull.astype(np.float32) + 1e-4 * weight, pull.sum()]
         moment = 0.9 * moment + 0.1 * slope
         square = 0.999 * square + 0.001 * slope**2
         change = 0.02 * moment / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-9)

@@ -33,7 +33,7 @@ WINDOW = 20
 ANCHOR = 8
 PACK = 5
 SYMBOL_BYTES = 5
-FILTER_BITS = 28
+FILTER_BITS = 27
 #: Symbols that one index holds, and stretches under one hash that are indexed together.
 SHARD_SYMBOLS = 1 << 17
 BLOCK_STRETCHES = 8192

@@ -164,7 +164,9 @@ def hash_filter(hashes: DataFrame, column: str, bits: int = 26) -> np.ndarray:
     places = F.array(F.col(column).bitwiseAND(low) + 1, F.shiftrightunsigned(column, 32).bitwiseAND(low) + 1)
     parts = (
         hashes.select(F.explode(places).alias("p"))
-        .groupBy(F.expr("bitmap_bucket_number(p)").alias("bucket"))
+        .withColumn("bucket", F.expr("bitmap_bucket_number(p)"))
+        .repartition("bucket")
+        .groupBy("bucket")
         .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(p))").alias("part"))
     )
     out = np.zeros(max(1 << bits, 1 << 15) // 8, np.uint8)
