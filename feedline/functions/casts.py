@@ -11,22 +11,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z: $ would also match before a final line separator.
 # Integer text: optional sign, digits, optional fraction that is truncated ('7.9' -> 7).
-INT_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+INT_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 # Decimal number: optional sign, digits with optional fraction (or a bare fraction),
 # optional exponent.  '1,234.50', '$12.50', 'NaN' and '1d' do not match.
-DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Calendar date: year-month-day, one- or two-digit month and day, optionally followed
 # by a time of day.
 DATE_PATTERN = (
     r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
-    r"([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
+    r"([ T]([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?\z"
 )
 # Instant: 'yyyy-mm-dd', or 'yyyy-mm-dd hh:mm:ss' with ' ' or 'T', optionally followed
 # by 'Z' or a '+hh:mm' / '-hh:mm' offset.  Without an offset the time is UTC.
 TIMESTAMP_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"([ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(Z|([+-])([0-9]{2}):([0-9]{2}))?)?$"
+    r"([ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(Z|([+-])([0-9]{2}):([0-9]{2}))?)?\z"
 )
 
 
@@ -106,4 +107,5 @@ def cast_to(text: Column, data_type: str) -> Column:
 
 def format_money(value: Column) -> Column:
     """Double -> text with exactly two decimals and no exponent (NULL stays NULL)."""
-    return F.round(value, 2).cast("decimal(38,2)").cast("string")
+    exact = F.round(value, 2).try_cast("decimal(38,2)").cast("string")
+    return F.when(value.isNotNull(), F.coalesce(exact, F.format_string("%.2f", value)))

@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedline.operators.components import connected_components
 from feedline.operators.revenue import utc_date
 
+
 def value_shape(value: Column) -> Column:
     """The whole value's shape: digit runs -> ``9``, ASCII letter runs -> ``a``."""
     digits = F.regexp_replace(value, "[0-9]+", "9")
@@ -27,25 +29,12 @@ def connected_ids(links: DataFrame) -> DataFrame:
     """Connected components of a bipartite graph ``id -- token`` (``id`` int, ``token``
     string): every id labelled with the smallest id reachable through shared tokens.
 
-    Min-label propagation: tokens take the smallest label among their ids, ids the
-    smallest label among their tokens, until no label changes.  Each round is two
-    aggregations whose partial aggregates absorb hot tokens; each round's labels are
-    written as a reliable checkpoint, which cuts the lineage and survives lost
-    executors.  Runs until converged -- no round cap."""
-    edges = links.select("id", "token").distinct().checkpoint()
-    labels = edges.select("id").distinct().withColumn("label", F.col("id"))
-    while True:
-        token_labels = edges.join(labels, "id").groupBy("token").agg(F.min("label").alias("tlabel"))
-        proposed = edges.join(token_labels, "token").groupBy("id").agg(F.min("tlabel").alias("new_label"))
-        updated = labels.join(proposed, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("label"),
-            (F.col("new_label") < F.col("label")).alias("_changed"),
-        )
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("id", "label")
-        if changed == 0:
-            return labels
+    Each id is linked to the smallest id of each of its tokens, so a hot token is aggregated and
+    never gathered, and the components are found in a logarithmic number of rounds."""
+    links = links.select("id", "token")
+    smallest = links.groupBy("token").agg(F.min("id").alias("b"))
+    found = connected_components(links.join(smallest, "token").select(F.col("id").alias("a"), "b"))
+    return found.select(F.col("node").alias("id"), F.col("component").alias("label"))
 
 
 def identity_clusters(customer_records: DataFrame) -> DataFrame:

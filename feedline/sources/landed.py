@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,18 +60,14 @@ def feed_files(spark: SparkSession, tables_dir: str, feed: str | None = None) ->
 
 
 def feed_records(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
-    """A feed's landed records (``file_id, row_no, fields``), spread over task slots."""
-    return spread(read_table(spark, tables_dir, record_table(feed)))
+    """A feed's landed records (``file_id, row_no, fields``), spread over task slots.
 
-
-def has_records(tables_dir: str, feed: str) -> bool:
-    """Whether the feed's record table is present in the folder."""
-    from pyarrow import fs
-
-    from feedline.sources.storage import store_uri
-
-    filesystem, base = fs.FileSystem.from_uri(store_uri(tables_dir))
-    return filesystem.get_file_info(f"{base}/{record_table(feed)}.parquet").type != fs.FileType.NotFound
+    A feed without a record table is an error, never an empty result."""
+    try:
+        records = read_table(spark, tables_dir, record_table(feed))
+    except AnalysisException as missing:
+        raise ValueError(f"feed {feed!r} has no readable record table {record_table(feed)!r}") from missing
+    return spread(records)
 
 
 def position_column(name: str) -> str:

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from feedline.plans import audit, insight
 
 
@@ -32,3 +34,11 @@ def test_new_feed_from_declaration_alone(spark, tables_dir, scratch):
                     None: {"return_id": None, "amount": "1.00", "returned_on": None}}
     profile = {r.column_name: r for r in audit.column_profile(spark, folder).where("feed = 'returns'").collect()}
     assert profile["amount"].row_count == 2
+
+
+def test_declared_feed_without_records_is_an_error(spark, tables_dir, scratch):
+    for name in ("feed_files", "order_rows", "customer_rows", "feed_columns"):
+        spark.read.parquet(f"{tables_dir}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    for job in (audit.cast_failure_report, audit.column_profile, insight.contract_driven_conform):
+        with pytest.raises(ValueError, match="payments"):
+            job(spark, scratch)

@@ -9,12 +9,10 @@ def orders(spark, values):
     return spark.createDataFrame(values, "order_id int, unit_price double")
 
 
-def test_sample_orders_pass(spark):
-    # made-up orders: ids 1, 2 and an exact copy of 1
-    df = orders(spark, [(1, 10.0), (2, 5.5), (1, 10.0)])
-    report = {r.rule: r for r in quality.report(df, [quality.not_null("order_id"), quality.non_negative("unit_price")]).collect()}
-    assert report["order_id_not_null"].passed and report["unit_price_non_negative"].passed
-    assert report["order_id_not_null"].total_rows == 3
+def test_rules_without_violations_pass(spark):
+    free_gifts = orders(spark, [(key, 0.0) for key in range(40, 47)])
+    rules = [quality.not_null("order_id"), quality.unique("order_id"), quality.non_negative("unit_price")]
+    assert [(r.violations, r.total_rows, r.passed) for r in quality.report(free_gifts, rules).collect()] == [(0, 7, True)] * 3
 
 
 def test_unique_counts_extra_rows_with_null_as_one_value(spark):
