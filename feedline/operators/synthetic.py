@@ -96,6 +96,7 @@ def write_headed_csv(df: DataFrame, folder: str) -> None:
         .option("header", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("escape", '"')
         .csv(folder)
     )
 

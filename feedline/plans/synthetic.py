@@ -74,7 +74,7 @@ def drift_absorption_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = posixpath.join(new_run_dir(spark, "drift_check"), "drifted")
     silver = silver_rows(spark, tables_dir, ORDERS).checkpoint()
     inject_drift(spark, tables_dir, folder, silver)
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(folder)
+    raw = spark.read.option("header", "true").option("escape", '"').csv(folder)
     drifted_silver = conform(raw, ORDERS)
     clean = synthetic.silver_as_text(silver)
     back = synthetic.silver_as_text(drifted_silver)

@@ -5,9 +5,9 @@ Spark's CSV reader applies one schema to all files by position, so files with re
 or renamed columns would silently swap values.  Instead:
 
 1. list the files (Spark's own parallel listing, content not read);
-2. read each file's first line on the executors (one small read per file);
+2. read each file's first record on the executors (one small read per file);
 3. scan every file in a single CSV scan with ``header=True`` (Spark drops each file's
-   first line), all fields as text, keeping ``_metadata.file_path``;
+   first record), all fields as text, keeping ``_metadata.file_path``;
 4. join records to their file's header by path and pick fields by the position of each
    normalised name, the first of two alike names winning.
 
@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from urllib.parse import unquote, urlparse
 
 import pandas as pd
@@ -29,6 +29,10 @@ from pyspark.sql import functions as F
 from feedline.functions.text import empty_as_null, normalize_header
 
 HEADER_SCHEMA = "file_path string, relative_path string, header array<string>"
+#: A quote within a quoted field is doubled, a backslash is text, and a quoted field may hold line
+#: ends.  The last makes each file one task; for huge files without such fields, pass
+#: ``{"multiLine": "false"}`` so that Spark splits them.
+STANDARD_CSV = {"quote": '"', "escape": '"', "multiline": "true"}
 
 
 def list_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
@@ -63,25 +67,27 @@ def open_binary(uri: str):
     return filesystem.open_input_stream(unquote(path), compression=None)
 
 
-def first_line(uri: str) -> str:
-    """A file's first line, decoded as UTF-8."""
-    with open_binary(uri) as handle:
-        raw = handle.readline()
-    return raw.decode("utf-8").rstrip("\r\n")
+def csv_options(options: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Spark's CSV reader options for landed files: :data:`STANDARD_CSV`, then the caller's."""
+    return STANDARD_CSV | {name.lower(): str(value) for name, value in (options or {}).items()}
 
 
-def parse_header(line: str) -> list[str]:
-    """Split a CSV header line into names (quoted names may hold commas)."""
-    return next(csv.reader(io.StringIO(line)), [])
+def read_header(uri: str, options: Mapping[str, str]) -> list[str]:
+    """The names in a file's first record (a quoted name may hold separators and line ends)."""
+    separator = options.get("sep", options.get("delimiter", ","))
+    encoding = options.get("encoding", options.get("charset", "utf-8"))
+    quoting = {"quotechar": options["quote"]} if options.get("quote", '"') else {"quoting": csv.QUOTE_NONE}
+    with open_binary(uri) as handle, io.TextIOWrapper(handle, encoding, newline="") as text:
+        return next(csv.reader(text, delimiter=separator, **quoting), [])
 
 
-def _header_reader(root_path: str):
+def _header_reader(root_path: str, options: Mapping[str, str]):
     prefix = root_path.rstrip("/") + "/"
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             paths = batch["file_path"].tolist()
-            headers = [parse_header(first_line(p)) for p in paths]
+            headers = [read_header(p, options) for p in paths]
             relative = []
             for p in paths:
                 local = local_path(p)
@@ -91,11 +97,24 @@ def _header_reader(root_path: str):
     return read
 
 
-def read_headers(files: DataFrame, root: str) -> DataFrame:
-    """``file_path, relative_path, header`` per file; the first line is read on the
+def read_headers(files: DataFrame, root: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """``file_path, relative_path, header`` per file; the first record is read on the
     executors, a batch of files per task."""
     root_path = local_path(root) if "://" in root or root.startswith("file:") else root
-    return files.mapInPandas(_header_reader(root_path), HEADER_SCHEMA)
+    return files.mapInPandas(_header_reader(root_path, csv_options(options)), HEADER_SCHEMA)
+
+
+def scan_records(reader, folder: str, width: int, glob: str, options: Mapping[str, str] | None) -> DataFrame:
+    """``fields, file_path`` of every record below ``folder``, by a batch or stream reader."""
+    return (
+        reader.options(**csv_options(options))
+        .option("header", "true")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .schema(", ".join(f"_f{i} string" for i in range(width)))
+        .csv(folder)
+        .select(F.array(*[F.col(f"_f{i}") for i in range(width)]).alias("fields"), F.col("_metadata.file_path").alias("file_path"))
+    )
 
 
 def land_csv_folder(
@@ -106,31 +125,24 @@ def land_csv_folder(
     path_column: str = "source_path",
     glob: str = "*.csv",
     headers: DataFrame | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Every record of every CSV file under ``root/subfolder`` as text, bound by name to
     its own file's header (``headers``, from :func:`read_headers`, when already read).
 
     Returns ``path_column`` (the file path relative to ``root``) then ``columns``: a name
     the file lacks, a missing field and an empty field are NULL; other text is kept as
-    is.  Header layouts are checkpointed as a small table so the scan width is known.
+    is.  ``options`` are Spark's CSV reader options, over :data:`STANDARD_CSV`.
+    Header layouts are checkpointed as a small table so the scan width is known.
     """
     folder = root.rstrip("/") + "/" + subfolder.strip("/")
     if headers is None:
-        headers = read_headers(list_files(spark, folder, glob), root).checkpoint()
+        headers = read_headers(list_files(spark, folder, glob), root, options).checkpoint()
     width = headers.agg(F.max(F.size("header"))).first()[0] or 0
     if width == 0:
         schema = ", ".join(f"`{c}` string" for c in [path_column, *columns])
         return spark.createDataFrame([], schema)
-    scan_schema = ", ".join(f"_f{i} string" for i in range(width))
-    records = (
-        spark.read.option("header", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .option("mode", "PERMISSIVE")
-        .schema(scan_schema)
-        .csv(folder)
-        .select(F.array(*[F.col(f"_f{i}") for i in range(width)]).alias("fields"), F.col("_metadata.file_path").alias("file_path"))
-    )
+    records = scan_records(spark.read, folder, width, glob, options)
     positions = headers.select(
         "file_path",
         "relative_path",
@@ -144,24 +156,18 @@ def land_csv_folder(
     return joined.select(F.col("relative_path").alias(path_column), *values)
 
 
-def raw_csv_records(spark: SparkSession, root: str, subfolder: str, glob: str = "*.csv") -> DataFrame:
+def raw_csv_records(
+    spark: SparkSession, root: str, subfolder: str, glob: str = "*.csv", options: Mapping[str, str] | None = None
+) -> DataFrame:
     """``path, header, fields`` for every record: the record's values in its own file's
     header order, cut or NULL-padded to the header's width (no names applied)."""
     folder = root.rstrip("/") + "/" + subfolder.strip("/")
-    headers = read_headers(list_files(spark, folder, glob), root).checkpoint()
+    headers = read_headers(list_files(spark, folder, glob), root, options).checkpoint()
     width = headers.agg(F.max(F.size("header"))).first()[0] or 0
     if width == 0:
         return spark.createDataFrame([], "path string, header array<string>, fields array<string>")
-    scan_schema = ", ".join(f"_f{i} string" for i in range(width))
-    records = (
-        spark.read.option("header", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .schema(scan_schema)
-        .csv(folder)
-        .select(F.array(*[F.col(f"_f{i}") for i in range(width)]).alias("_all"), F.col("_metadata.file_path").alias("file_path"))
-    )
+    records = scan_records(spark.read, folder, width, glob, options)
     joined = records.join(headers, "file_path")
     return joined.select(
-        F.col("relative_path").alias("path"), "header", F.slice("_all", 1, F.size("header")).alias("fields")
+        F.col("relative_path").alias("path"), "header", F.slice("fields", 1, F.size("header")).alias("fields")
     )

@@ -11,7 +11,7 @@ use ``availableNow``: process everything present, in file-modification order, th
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,29 +43,21 @@ def bronze_stream(
     state: str,
     max_fields: int = 64,
     files_per_batch: int = 50,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Append every record of each newly landed CSV file to a bronze table, bound by its
     own file's header (as ``land_csv_folder`` binds them); returns the table.
 
     A stream needs its width up front: records are read as ``max_fields`` text fields,
     and a batch holding a file with a wider header stops the stream with an error rather
-    than cut fields."""
+    than cut fields.  ``options`` are Spark's CSV reader options."""
     folder = root.rstrip("/") + "/" + subfolder.strip("/")
     table = posixpath.join(state, "bronze")
-    schema = ", ".join(f"_f{i} string" for i in range(max_fields))
-    stream = (
-        spark.readStream.option("header", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", MAX_FILE_AGE)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .schema(schema)
-        .csv(folder)
-        .select(F.array(*[F.col(f"_f{i}") for i in range(max_fields)]).alias("fields"), F.col("_metadata.file_path").alias("file_path"))
-    )
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", MAX_FILE_AGE)
+    stream = csv_landing.scan_records(reader, folder, max_fields, "*.csv", options)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        headers = csv_landing.read_headers(batch.select("file_path").distinct(), root).checkpoint()
+        headers = csv_landing.read_headers(batch.select("file_path").distinct(), root, options).checkpoint()
         widest = headers.agg(F.max(F.size("header"))).first()[0] or 0
         if widest > max_fields:
             raise ValueError(

@@ -37,6 +37,27 @@ def test_ragged_rows_empty_fields_and_quotes(spark, scratch):
     ]
 
 
+def test_quoted_fields_land_unchanged_and_survive_a_copy(spark, scratch):
+    # made-up values: doubled quotes, separators, a backslash and line ends within fields
+    values = ['12" shelf, oak', "two\nlines", "back\\slash\\", '"', "a,b"]
+    lines = "".join(f'{i},"{v.replace(chr(34), chr(34) * 2)}",end\n' for i, v in enumerate(values))
+    write(scratch, "src/landing/orders/d/f.csv", 'id,"the\nitem",last\n' + lines)
+    root = os.path.join(scratch, "src")
+    landed = csv_landing.land_csv_folder(spark, root, "landing/orders", ["id", "last"]).collect()
+    assert sorted((r.id, r.last) for r in landed) == [(str(i), "end") for i in range(len(values))]
+    expected = [[str(i), v, "end"] for i, v in enumerate(values)]
+    assert sorted(r.fields for r in csv_landing.raw_csv_records(spark, root, "landing/orders").collect()) == expected
+    copied = landing.copy_csv_records(spark, root, "orders", os.path.join(scratch, "sink"))
+    assert sorted(r.fields for r in copied.collect()) == expected
+
+
+def test_reader_options_reach_header_and_records(spark, scratch):
+    write(scratch, "landing/t/d/f.csv", "a;b\n'x;y';2\n")
+    options = {"sep": ";", "quote": "'", "multiLine": "false"}
+    out = csv_landing.land_csv_folder(spark, scratch, "landing/t", ["b", "a"], options=options)
+    assert out.first() == Row(source_path="landing/t/d/f.csv", b="2", a="x;y")
+
+
 def test_first_of_two_alike_names_wins(spark, scratch):
     write(scratch, "landing/t/d/f.csv", "Notes,notes!\nfirst,second\n")
     out = csv_landing.land_csv_folder(spark, scratch, "landing/t", ["notes"])
