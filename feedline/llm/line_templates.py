@@ -6,9 +6,10 @@ half may vary too: a line has two templates, which keep its even and its odd pos
 template found in ``MIN_DOCUMENTS`` documents is boilerplate, and its lines stay only in the
 first of them, the one with the smallest ``doc_id``.
 
-Lines of fewer than ``MIN_TOKENS`` tokens always stay.  Null texts stay null; a text whose lines
-all go becomes empty.  Documents with equal ``doc_id`` and text are one document.  A null
-``doc_id`` comes last.  Everything runs as DataFrame expressions.
+A line of fewer than ``MIN_TOKENS`` tokens has one template, all its tokens, so that no word of it
+varies; if all of them are variable fields, it is the line as written.  Blank lines always stay.
+Null texts stay null; a text whose lines all go becomes empty.  Documents with equal ``doc_id``
+and text are one document.  A null ``doc_id`` comes last.  Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -23,17 +24,22 @@ MIN_DOCUMENTS = 5
 MIN_TOKENS = 4
 LEADING_TOKENS = 3
 LAST_ID = (1 << 63) - 1
+WHITE_SPACE = " \t\x0b\f\r"
+FIELD = "<*>"
 
 
 def template_keys(line: Column) -> Column:
-    """Hashes of a line's templates; none for a short line."""
-    masked = F.regexp_replace(F.trim(line), r"[^\s]*[0-9][^\s]*", "<*>")
+    """Hashes of a line's templates; none for a blank line."""
+    written = F.trim(line, F.lit(WHITE_SPACE))
+    masked = F.regexp_replace(written, r"[^\s]*[0-9][^\s]*", FIELD)
     tokens = F.split(masked, r"\s+")
 
     def templates(words: Column) -> Column:
         branch = [F.size(words), *[F.get(words, F.lit(i)) for i in range(LEADING_TOKENS)]]
         half = lambda odd: F.xxhash64(*branch, F.lit(odd), F.filter(words, lambda _, i: i % 2 == odd))
-        return F.when(F.size(words) >= MIN_TOKENS, F.array(half(0), half(1)))
+        only_fields = F.forall(words, lambda word: word == FIELD)
+        short = F.xxhash64(F.size(words), F.when(only_fields, written).otherwise(F.array_join(words, " ")))
+        return F.when(F.size(words) >= MIN_TOKENS, F.array(half(0), half(1))).when(written != "", F.array(short))
 
     return F.get(F.transform(F.array(tokens), templates), F.lit(0))
 
