@@ -28,7 +28,7 @@ MASKS = ("1101100101", "1010111001", "1111000011", "1001101011")
 SPAN = len(MASKS[0])
 MIN_WORDS = 12
 MIN_EQUAL = 0.8
-#: Words kept on either side of a hit.  Longer overlaps are found in pieces.
+#: Words kept on either side of a hit.  Hits whose surroundings touch share one region.
 AROUND = 64
 
 
@@ -75,7 +75,7 @@ def regions_with_hits(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> I
         order = np.argsort(at, kind="stable")
         mask, at = mask[order], at[order]
         text = words.text[at]
-        new = np.flatnonzero(np.r_[True, (np.diff(at) > AROUND) | (np.diff(text) > 0)])
+        new = np.flatnonzero(np.r_[True, (np.diff(at) > 2 * AROUND + SPAN) | (np.diff(text) > 0)])
         last = np.r_[new[1:], len(at)]
         start = np.maximum(at[new] - AROUND, words.first[text[new]])
         end = np.minimum(at[last - 1] + SPAN + AROUND, words.first[text[new] + 1])
@@ -96,16 +96,19 @@ def regions_with_hits(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> I
 def longest_overlap(equal: np.ndarray) -> tuple[int, int]:
     """Start and end of the longest stretch that begins and ends on an equal word and in which
     ``MIN_EQUAL`` of the words are equal."""
-    total = np.r_[0.0, np.cumsum(equal - MIN_EQUAL)]
-    length = np.arange(len(total))[None, :] - np.arange(len(total))[:, None]
-    length[total[None, :] - total[:, None] < -1e-9] = 0
-    length *= np.r_[equal, 0].astype(int)[:, None] * np.r_[0, equal].astype(int)[None, :]
-    start, end = np.unravel_index(length.argmax(), length.shape)
-    return int(start), int(end)
+    total = np.r_[0, np.cumsum(equal)] - MIN_EQUAL * np.arange(len(equal) + 1)
+    starts = np.flatnonzero(equal)
+    if not len(starts):
+        return 0, 0
+    ends = starts + 1
+    highest = np.maximum.accumulate(total[ends][::-1])
+    last = len(ends) - 1 - np.searchsorted(highest, total[starts] - 1e-9)
+    best = int((ends[last] - starts).argmax())
+    return int(starts[best]), int(ends[last[best]])
 
 
 def aligned_overlaps(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare the words of candidates, in steps of the stretch that a seed's context covers."""
+    """Compare the words of candidates over all of the stretch that region and item share."""
     for frame in frames:
         found = []
         for row in frame.itertuples(index=False):
@@ -114,13 +117,11 @@ def aligned_overlaps(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             theirs = row.item_words[first - row.shift :]
             size = min(len(ours), len(theirs))
             equal = (ours[:size] == theirs[:size]).astype(float)
-            step = 4 * AROUND
-            for at in range(0, max(1, size - step // 2), step // 2):
-                start, end = longest_overlap(equal[at : at + step])
-                if end - start >= MIN_WORDS:
-                    begin = row.region_start + first + at
-                    same = int(equal[at + start : at + end].sum())
-                    found.append((row.doc_id, row.doc_key, row.item_id, begin + start, begin + end, same))
+            start, end = longest_overlap(equal)
+            if end - start >= MIN_WORDS:
+                begin = row.region_start + first
+                same = int(equal[start:end].sum())
+                found.append((row.doc_id, row.doc_key, row.item_id, begin + start, begin + end, same))
         columns = ["doc_id", "doc_key", "item_id", "start_word", "end_word", "equal_words"]
         out = pd.DataFrame(found, columns=columns)
         yield out.astype({"doc_id": "Int64", "item_id": "Int64"})

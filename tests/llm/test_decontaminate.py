@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from feedline.llm import decontaminate
 
 
@@ -31,3 +33,25 @@ def test_overlaps_survive_replaced_words(spark):
     assert {k.doc_id for k in kept.collect()} == {i for i, *_ in rows if i is not None} - {d for d, _ in planted}
     assert decontaminate.benchmark_overlaps(frame, bench.limit(0)).count() == 0
     assert decontaminate.benchmark_overlaps(frame.limit(0), bench).count() == 0
+
+
+def test_long_copies_are_one_overlap(spark):
+    item = [f"term{i}" for i in range(900)]
+    holed = [*item[:300], *(f"other{i}" for i in range(70)), *item[370:]]
+    rows = [(1, " ".join(["before", *item, "after"])), (2, " ".join(holed))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    got = decontaminate.benchmark_overlaps(docs, benchmark).drop("doc_key").collect()
+    assert sorted(map(tuple, got)) == [(1, 7, 1, 901, 900), (2, 7, 0, 900, 830)]
+
+
+def test_longest_overlap_matches_its_definition():
+    rng = np.random.default_rng(0)
+    for _ in range(300):
+        equal = (rng.random(rng.integers(1, 40)) < rng.choice([0.1, 0.6, 0.8])).astype(float)
+        spans = [
+            (j - i, -i) for i in range(len(equal)) for j in range(i + 1, len(equal) + 1)
+            if equal[i] and equal[j - 1] and 5 * equal[i:j].sum() >= 4 * (j - i)
+        ]
+        length, start = max(spans, default=(0, 0))
+        assert decontaminate.longest_overlap(equal) == (-start, length - start)
