@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedline.llm.columns import free_name
 from feedline.llm.words import Words, hash_filter, in_filter, list_array, mix, slices, split_words
 from feedline.sources.landed import read_table
 from feedline.sources.tables import shared_dir
@@ -176,8 +177,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns."""
-    found = benchmark_overlaps(docs, benchmark).select(F.col("doc_key").alias("found_key")).distinct()
-    return docs.join(found, F.xxhash64("doc_id", "text") == F.col("found_key"), "left_anti")
+    key = free_name(docs, "found_key")
+    found = benchmark_overlaps(docs, benchmark).select(F.col("doc_key").alias(key)).distinct()
+    return docs.join(found, F.xxhash64("doc_id", "text") == F.col(key), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

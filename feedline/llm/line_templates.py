@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedline.llm.columns import free_name
 from feedline.sources.landed import read_table
 from feedline.sources.tables import new_run_dir, store_table
 
@@ -69,21 +70,22 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
-    """The columns of ``docs`` with recurring lines removed from ``text``, and
-    ``dropped_line_count``."""
-    dropped = recurring_lines(docs).withColumnRenamed("doc_key", "dropped_key").hint("shuffle_hash")
+    """The columns of ``docs`` with recurring lines removed from ``text``, and ``dropped_line_count``
+    (in place of a column of that name).  Other columns pass through; an empty table stays empty."""
+    key, lines = free_name(docs, "dropped_key"), free_name(docs, "dropped_lines")
+    dropped = recurring_lines(docs).withColumnsRenamed({"doc_key": key, "dropped_lines": lines}).hint("shuffle_hash")
     text = F.array_join(
-        F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("dropped_lines", i)), "\n"
+        F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(lines, i)), "\n"
     )
     return (
-        docs.join(dropped, F.xxhash64("doc_id", "text") == F.col("dropped_key"), "left")
+        docs.join(dropped, F.xxhash64("doc_id", "text") == F.col(key), "left")
         .withColumns(
             {
-                "text": F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(text),
-                "dropped_line_count": F.coalesce(F.size("dropped_lines"), F.lit(0)),
+                "text": F.when(F.col(lines).isNull(), F.col("text")).otherwise(text),
+                "dropped_line_count": F.coalesce(F.size(lines), F.lit(0)),
             }
         )
-        .select(*docs.columns, "dropped_line_count")
+        .select(*(c for c in docs.columns if c != "dropped_line_count"), "dropped_line_count")
     )
 
 

@@ -87,15 +87,16 @@ def mix(
     The budget is ``budget_share`` of the tokens of ``docs``.  Returns the columns of ``docs``,
     ``mix_tokens`` and ``mix_epoch``; a document taken in several epochs has a row for each.
     A leaf's selection stays within its tokens and misses them by less than one document.
-    Only one total per leaf is gathered, for at most a million leaves."""
+    Only one total per leaf is gathered, for at most a million leaves.  Texts without words are never taken, and
+    an empty table gives an empty one.  Columns of ``docs`` named as the two new ones are replaced."""
     spark = docs.sparkSession
     names = [f"mix_level_{i}" for i in range(len(levels))]
-    counted = docs.withColumns(
-        {name: F.coalesce(level.cast("string"), F.lit("")) for name, level in zip(names, levels, strict=True)}
-        | {
-            "mix_tokens": token_count(F.col("text")),
-            "mix_order": F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - ORDER_BITS),
-        }
+    given = {f"given_{i}": c for i, c in enumerate(docs.columns) if c not in ("mix_tokens", "mix_epoch")}
+    counted = docs.select(
+        *(F.col(c).alias(name) for name, c in given.items()),
+        *(F.coalesce(level.cast("string"), F.lit("")).alias(name) for name, level in zip(names, levels, strict=True)),
+        token_count(F.col("text")).alias("mix_tokens"),
+        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - ORDER_BITS).alias("mix_order"),
     ).where("mix_tokens > 0")
     shared_dir(spark)
     sizes = counted.select(*names, "mix_order", "mix_tokens").checkpoint()
@@ -114,7 +115,7 @@ def mix(
         counted.join(leaves.join(prefix, names, "left").withColumnRenamed("epochs", "mix_epochs"), names)
         .where((F.col("mix_epochs") > 0) | in_last)
         .withColumn("mix_epoch", F.explode(epochs))
-        .select(*docs.columns, "mix_tokens", "mix_epoch")
+        .select(*(F.col(name).alias(c) for name, c in given.items()), "mix_tokens", "mix_epoch")
     )
 
 

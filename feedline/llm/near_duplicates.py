@@ -2,8 +2,9 @@
 
 1. Documents with equal sets are one class and go on as one.
 2. Two linked sets share one of their first hashes, a fifth of each set, in an order that puts
-   n-grams of many documents last.  Those of these hashes that several sets have bring candidates together in tiles; a tile holds sets in order of
-   size, so each meets only the band of sizes that can reach the threshold.
+   n-grams of many documents last.  Those of these hashes that several sets have bring candidates
+   together in tiles, one for all hashes that the same sets share.  A tile holds sets in order of size,
+   so each meets only the band of sizes that can reach the threshold.
 3. Each set has a bitmap of the parity of hashed n-grams.  The bits in which two bitmaps differ
    bound the n-grams that only one set has from below, hence the overlap from above.  Tiles hold
    short bitmaps; the pairs they leave are tested once more by bitmaps as long as the sets.
@@ -15,6 +16,7 @@ components can be missed, and groups of copies are never expanded into all pairs
 
 Texts of fewer than five words are one n-gram, texts without words link with nothing, repeated rows
 are equal sets, and rows with a null ``doc_id`` take part but never name a component that has an id.
+An empty table gives an empty one.  Columns other than ``doc_id`` and ``text`` are not used, whatever their names.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedline.llm.columns import free_name
 from feedline.llm.words import BASE, binary_array, hash_filter, in_filter, list_array, mix, slices, split_words
 from feedline.operators.components import connected_components
 from feedline.sources.landed import read_table
@@ -36,7 +39,7 @@ from feedline.sources.tables import new_run_dir, shared_dir, store_table
 SHINGLE_WORDS = 5
 #: The threshold as a fraction: 80 / 100.
 SIMILAR, OF = 4, 5
-SIGNATURE_BITS = 512
+SIGNATURE_BITS = 2048
 FILTER_BITS = 27
 #: Sets of one n-gram that are compared in one place; larger groups are cut into more tiles.
 TILE_ROWS = 2048
@@ -114,21 +117,35 @@ def folded(signature: bytes, size: int) -> np.ndarray:
 
 
 def shared_hashes(batches: Iterator[pa.RecordBatch], shared: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Keep, of each set's smallest hashes, those that another set may have.  Equal sets of one batch
-    are taken once, so a large group of copies is thinned out before it is exchanged."""
+    """Keep, of each set's smallest hashes, those that another set may have, with size and short bitmap of
+    the set where they are given.  Equal sets of one batch are taken once, so a large group of copies is
+    thinned out before it is exchanged."""
     for batch in batches:
         batch = batch.take(pa.array(np.unique(batch.column("set_id").to_numpy(), return_index=True)[1]))
         lists = batch.column("smallest")
         value = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
         owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
         kept = in_filter(shared, value)
-        small = [folded(s, SIGNATURE_BITS // 8).tobytes() for s in batch.column("signature").to_pylist()]
-        small, rows = pa.array(small, pa.binary()), pa.array(owner[kept])
-        for at in range(0, len(rows), 1 << 14):
-            part = rows.slice(at, 1 << 14)
-            columns = [batch.column(c).take(part) for c in ("set_id", "n_shingles")]
-            hashes = pa.array(value[kept][at : at + (1 << 14)].view(np.int64))
-            yield pa.RecordBatch.from_arrays([*columns, small.take(part), hashes], ["set_id", "n_shingles", "signature", "hash"])
+        rows, value = pa.array(owner[kept]), value[kept].view(np.int64)
+        columns = {"set_id": batch.column("set_id")}
+        if "signature" in batch.schema.names:
+            small = [folded(s, SIGNATURE_BITS // 8).tobytes() for s in batch.column("signature").to_pylist()]
+            columns |= {"n_shingles": batch.column("n_shingles"), "signature": pa.array(small, pa.binary())}
+        for at in range(0, len(rows), 1 << 13):
+            part = rows.slice(at, 1 << 13)
+            taken = [c.take(part) for c in columns.values()]
+            yield pa.RecordBatch.from_arrays([*taken, pa.array(value[at : at + (1 << 13)])], [*columns, "hash"])
+
+
+def one_hash_per_group(rows: DataFrame) -> DataFrame:
+    """``hash, n`` from rows of ``set_id, hash``: of all hashes that exactly the same sets have, the smallest, and
+    how many sets these are.  Hashes of a single set are left out."""
+    mark = F.xxhash64("set_id")
+    groups = rows.groupBy("hash").agg(
+        F.count("*").alias("n"), F.min("set_id").alias("first"), F.max("set_id").alias("last"),
+        F.sum(mark.bitwiseAND((1 << 31) - 1)).alias("low"), F.sum(F.shiftrightunsigned(mark, 33)).alias("high"),
+    )
+    return groups.where("first <> last").groupBy("n", "first", "last", "low", "high").agg(F.min("hash").alias("hash")).select("hash", "n")
 
 
 def candidates(batches: Iterator[pa.RecordBatch], nearest: bool) -> Iterator[pa.RecordBatch]:
@@ -204,16 +221,21 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc_hash"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     explode = lambda df: df.select(F.explode("smallest").alias("hash")).groupBy("hash").agg(F.count("*").alias("n"))
     often = explode(keyed.select("text").mapInArrow(first_hashes, "smallest array<long>")).where(F.col("n") > COMMON)
-    common = spark.sparkContext.broadcast(hash_filter(often, "hash", FILTER_BITS))
+    send = spark.sparkContext.broadcast
+    common = send(hash_filter(often, "hash", FILTER_BITS))
     described = keyed.mapInArrow(
         lambda b: describe_sets(b, common.value),
         "doc_id long, doc_hash long, n_shingles long, set_id long, signature binary, smallest array<long>",
     )
     described = store_table(described, new_run_dir(spark, "sets"))
+    common.destroy()
     members = described.select("doc_id", "doc_hash", "n_shingles", "set_id")
 
-    counts = store_table(explode(described).where("n > 1"), new_run_dir(spark, "hashes"))
-    shared = spark.sparkContext.broadcast(hash_filter(counts, "hash", FILTER_BITS))
+    several = send(hash_filter(explode(described).where("n > 1"), "hash", FILTER_BITS))
+    counts = described.select("set_id", "smallest").mapInArrow(lambda b: shared_hashes(b, several.value), "set_id long, hash long")
+    counts = store_table(one_hash_per_group(counts), new_run_dir(spark, "hashes"))
+    several.destroy()
+    shared = send(hash_filter(counts, "hash", FILTER_BITS))
     blocks = counts.where(F.col("n") > TILE_ROWS).select("hash", F.ceil(F.col("n") / TILE_ROWS).alias("blocks"))
     blocks = store_table(blocks, new_run_dir(spark, "blocks"))
 
@@ -249,18 +271,21 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     def verified(found: DataFrame) -> DataFrame:
         nodes = found.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         holders = members.join(nodes, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_hash").alias("doc_hash"))
-        wanted = spark.sparkContext.broadcast(hash_filter(holders, "doc_hash"))
+        wanted = send(hash_filter(holders, "doc_hash"))
         sets = keyed.select("doc_hash", "text").mapInArrow(
             lambda b: full_sets(b, wanted.value), "set_id long, shingles array<long>"
         )
         left = found.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
-        return left.join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b").mapInPandas(
+        links = left.join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b").mapInPandas(
             linked, "a long, b long"
         ).distinct().checkpoint()
+        wanted.destroy()
+        return links
 
     links = verified(pairs(None))
     components = connected_components(links)
     links = links.unionByName(verified(pairs(components.checkpoint())))
+    shared.destroy()
     components = connected_components(links)
 
     classes = (
@@ -283,8 +308,9 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     smallest ``doc_id`` stays, and every row without words.  A row that is repeated whole stays
     repeated, as do copies that all lack an id."""
     found = near_duplicate_components(docs).where("n_shingles > 0 AND NOT doc_id <=> component_id")
-    dropped = found.select(F.col("doc_key").alias("dropped_key")).distinct()
-    return docs.join(dropped, F.xxhash64("doc_id", "text") == F.col("dropped_key"), "left_anti")
+    key = free_name(docs, "dropped_key")
+    dropped = found.select(F.col("doc_key").alias(key)).distinct()
+    return docs.join(dropped, F.xxhash64("doc_id", "text") == F.col(key), "left_anti")
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

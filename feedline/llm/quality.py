@@ -6,7 +6,8 @@ from below.  That share, the class prior, is estimated from the labelled rows.
 text's shape, not its vocabulary: sequences of three character classes, and how often words
 repeat.
 
-Null and empty texts score 0.  Without positives every text scores 0.  Repeated rows score alike.
+Null and empty texts score 0.  Without positives every text scores 0.  Repeated rows score alike and are
+learned from once.  An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedline.llm.columns import free_name
 from feedline.llm.samples import held_out, sample_per_class
 from feedline.llm.words import slices, split_words, text_bytes
 from feedline.sources.landed import read_table
@@ -27,6 +29,7 @@ from feedline.sources.landed import read_table
 POSITIVES = 1500
 UNLABELLED = 3000
 THRESHOLD = 0.7
+ADDED = ("held_out", "score", "predicted")
 STEPS = 600
 
 #: Character classes: lower case and other letters, upper case, digit, space, line end, stops,
@@ -102,7 +105,8 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.
 def score_quality(docs: DataFrame, labels: DataFrame, positives: int = POSITIVES, unlabelled: int = UNLABELLED) -> DataFrame:
     """Learn from ``labels`` (``doc_id, quality``) that aren't held out; score all of ``docs``.
 
-    Returns the columns of ``docs``, ``held_out``, ``score`` and ``predicted``."""
+    Returns the columns of ``docs``, and ``held_out``, ``score`` and ``predicted`` in place of any of those names."""
+    docs = docs.drop(*ADDED)
     spark = docs.sparkSession
     known = labels.where(~held_out() & F.col("quality").isNotNull()).select("doc_id", "quality")
     share = known.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
@@ -110,12 +114,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, positives: int = POSITIVES
     web = docs.where(~held_out()).select("doc_id", F.lit(0).alias("class"))
     web = sample_per_class(web, "class", unlabelled).select("doc_id")
     chosen = trusted.withColumn("positive", F.lit(True)).unionByName(web.withColumn("positive", F.lit(False)))
-    # at most ``positives + unlabelled`` ids
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("positive", "text")
+    # at most ``positives + unlabelled`` ids, and one text of each
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id")
+    rows = rows.groupBy("doc_id", "positive").agg(F.min("text").alias("text")).select("positive", "text")
     rows = rows.mapInArrow(feature_rows, "positive boolean, features binary").collect()
-    x = np.array([np.frombuffer(r.features, np.float32) for r in rows]).reshape(len(rows), -1)
-    is_positive = np.array([r.positive for r in rows], bool)
-    model = fit(x[is_positive], x[~is_positive], min(share, 0.99)) if is_positive.any() and not is_positive.all() else None
+    of_class = lambda positive: [np.frombuffer(r.features, np.float32) for r in rows if r.positive == positive]
+    good, web = of_class(True), of_class(False)
+    model = fit(np.array(good), np.array(web), min(share, 0.99)) if good and web else None
+    del rows, good, web
     sent = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +141,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, positives: int = POSITIVES
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier accepts, with all their columns."""
-    return score_quality(docs, labels).where("predicted = 1").select(*docs.columns)
+    aside = {c: free_name(docs, f"{c}_given") for c in docs.columns if c.lower() in ADDED}
+    good = score_quality(docs.withColumnsRenamed(aside), labels).where("predicted = 1")
+    return good.select(*(F.col(aside.get(c, c)).alias(c) for c in docs.columns))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ A symbol of the index stands for five consecutive words, so a window is four sym
 which very many stretches lie is cut into blocks, each indexed by itself and searched for all.
 
 Windows are ordered by ``doc_id`` (null last), then text, then position.  Repeated rows of one
-id and text are one document.  Null and empty texts have no words.
+id and text are one document.  Null and empty texts have no words.  An empty table gives an empty one, and
+columns other than ``doc_id`` and ``text`` are neither used nor returned.
 """
 
 from __future__ import annotations
@@ -234,7 +235,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, n_removed, kept_text`` for every row of ``docs``."""
     spans = repeated_spans(docs).withColumnRenamed("doc_key", "removed_key").hint("shuffle_hash")
     return (
-        docs.join(spans, F.xxhash64("doc_id", "text") == F.col("removed_key"), "left")
+        docs.select("doc_id", "text")
+        .join(spans, F.xxhash64("doc_id", "text") == F.col("removed_key"), "left")
         .select(F.col("doc_id").cast("long").alias("doc_id"), "text", "removed")
         .mapInArrow(kept_words, "doc_id long, n_words long, n_removed long, kept_text string")
     )

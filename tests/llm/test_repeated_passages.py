@@ -52,8 +52,7 @@ def test_matches_brute_force(spark, monkeypatch, block, shard):
             words += r.choice(passages)[r.randrange(3) :] + fresh(r.randrange(5))
         rows.append((i, r.choice([" ", "\n", "  "]).join(words)))
     rows += [(500, None), (501, ""), (502, " \n "), (503, "a " * 70), (504, "a b " * 3000)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' AS removed_key")
-    docs = docs.drop("removed_key")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' AS removed_key", "1 AS removed")
     got = {d: (n, g, hashlib.sha256(k.encode()).hexdigest()) for d, n, g, k in rp.remove_repeats(docs).collect()}
     assert got == brute_force(rows)
 
