@@ -11,6 +11,7 @@ State lives in a folder the job owns::
 
     <state>/snapshots/<id>/   one Parquet snapshot per merge (never overwritten)
     <state>/merged/           append-only log: file_id, batch, snapshot id, kind
+    <state>/withdrawn/        files whose records count no longer, and are never merged again
 
 A merge writes its snapshot first and appends its log entries last, so the log is the
 commit: after a stop, the job resumes after the last logged merge and re-merges any file
@@ -28,13 +29,25 @@ import posixpath
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 POSITION = ["landed_at", "file_id", "row_no"]
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, or None where nothing was written yet.  Any other failure to read is an error: taking an
+    unreadable log for an empty one would merge files twice."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        # a first write that stopped midway leaves a folder without any table file
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def latest_per_key(rows: DataFrame, key: str, payload: Sequence[str]) -> DataFrame:
     """Per key (NULL one key), the row with the greatest landing position."""
     best = rows.groupBy(key).agg(F.max(F.struct(*POSITION, *payload)).alias("_best"))
@@ -50,10 +63,7 @@ class UpsertState:
         self.log_path = posixpath.join(self.folder, "merged")
 
     def log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.log_path)
-        except AnalysisException:
-            return None
+        return read_if_written(self.spark, self.log_path)
 
     def last_commit(self):
         log = self.log()
@@ -62,22 +72,30 @@ class UpsertState:
         return log.orderBy(F.col("batch").desc()).select("batch", "snapshot").first()
 
     def pending(self, files: DataFrame) -> DataFrame:
-        log = self.log()
-        if log is None:
-            return files
-        return files.join(log.select("file_id"), "file_id", "left_anti")
+        for done in (self.log(), self.withdrawn()):
+            if done is not None:
+                files = files.join(done.select("file_id"), "file_id", "left_anti")
+        return files
+
+    def withdrawn(self) -> DataFrame | None:
+        """The files that were withdrawn, by ``file_id``."""
+        return read_if_written(self.spark, posixpath.join(self.folder, "withdrawn"))
+
+    def withdraw(self, file_ids: DataFrame) -> None:
+        """Record files that later merges leave out."""
+        file_ids.select("file_id").write.mode("append").parquet(posixpath.join(self.folder, "withdrawn"))
 
-    def commit(self, merged: DataFrame, file_ids: DataFrame, kind: str = "base") -> DataFrame:
+    def commit(self, merged: DataFrame, entries: DataFrame, kind: str = "base") -> DataFrame:
         """Write a snapshot (``base``: the whole table; ``delta``: rows to lay over the
-        latest base) and then log the merged files, which commits it."""
+        latest base) and then log what it merged (one row per file, or per day), which commits it."""
         last = self.last_commit()
         batch = 0 if last is None else last.batch + 1
         snapshot = uuid.uuid4().hex
         location = posixpath.join(self.folder, "snapshots", snapshot)
         merged.write.mode("errorifexists").parquet(location)
-        file_ids.select(
-            "file_id", F.lit(batch).alias("batch"), F.lit(snapshot).alias("snapshot"), F.lit(kind).alias("kind")
-        ).write.mode("append").parquet(self.log_path)
+        entries.select(
+            "*", F.lit(batch).alias("batch"), F.lit(snapshot).alias("snapshot"), F.lit(kind).alias("kind")
+        ).coalesce(1).write.mode("append").parquet(self.log_path)
         return self.spark.read.parquet(location)
 
     def layers(self) -> list:
@@ -123,6 +141,16 @@ def upsert_view(state: UpsertState, key: str, payload: Sequence[str]) -> DataFra
     return latest_per_key(stacked, key, payload)
 
 
+def commit_upsert(
+    state: UpsertState, delta: DataFrame, entries: DataFrame, key: str, payload: Sequence[str], compact_every: int = 8
+) -> None:
+    """Commit a merge's winning rows as a delta, or, after ``compact_every`` deltas, the whole table as a new base."""
+    layers = state.layers()
+    if layers and len(layers) > compact_every:
+        delta = latest_per_key(upsert_view(state, key, payload).unionByName(delta), key, payload)
+    state.commit(delta, entries, "delta" if layers and len(layers) <= compact_every else "base")
+
+
 def upsert_pending(
     state: UpsertState,
     files: DataFrame,
@@ -145,14 +173,7 @@ def upsert_pending(
         if batch.isEmpty():
             return upsert_view(state, key, payload)
         delta = latest_per_key(typed_for(batch).select(key, *POSITION, *payload), key, payload)
-        layers = state.layers()
-        if not layers:
-            state.commit(delta, batch.select("file_id"), "base")
-        elif len(layers) > compact_every:
-            compacted = latest_per_key(upsert_view(state, key, payload).unionByName(delta), key, payload)
-            state.commit(compacted, batch.select("file_id"), "base")
-        else:
-            state.commit(delta, batch.select("file_id"), "delta")
+        commit_upsert(state, delta, batch.select("file_id"), key, payload, compact_every)
 
 
 def _segmented_versions(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
