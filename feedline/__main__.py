@@ -1,14 +1,15 @@
 """Command line: run a feedline job on a Spark session.
 
     python -m feedline list
-    python -m feedline run <job> <tables_dir> [--output DIR] [--rows N]
+    python -m feedline run <job> <tables_dir> [--output DIR] [--state DIR] [--rows N]
     python -m feedline land <feed> <landing_root> --output DIR
     python -m feedline medallion <landing_root> <catalog> <schema> [--location DIR]
 
 ``run`` takes a folder of landed tables (``feed_files.parquet``, ``order_rows.parquet``,
 ...).  With ``--output`` the result is written as Parquet (to a folder that does not
-exist yet), otherwise shown.  ``copy_verdict`` ends with exit status 1 when any folder
-fails.  Run it with ``python -m feedline`` (``SPARK_MASTER`` picks the master) or submit
+exist yet), otherwise shown.  ``--state`` names the folder in which an incremental job keeps
+its tables and its progress, so that the next run goes on from there.  ``copy_verdict`` ends with exit status 1
+when any folder fails, and ``verify_landing`` when an announced file is missing or differs.  Run it with ``python -m feedline`` (``SPARK_MASTER`` picks the master) or submit
 it with ``spark-submit``; the session's ``spark.checkpoint.dir`` must name a shared
 folder.
 """
@@ -16,10 +17,11 @@ folder.
 from __future__ import annotations
 
 import argparse
+import inspect
 import os
 import sys
 
-from feedline.plans import audit, incremental, insight, retail, storage, synthetic
+from feedline.plans import audit, incremental, insight, mart, nightly, retail, storage, synthetic
 
 JOBS = {
     name: getattr(module, name)
@@ -51,6 +53,8 @@ JOBS = {
             ],
         ),
         (incremental, ["orders_silver_upsert", "customers_upsert", "payments_upsert", "customers_history"]),
+        (nightly, ["verify_landing", "withdraw_damaged_files", "daily_incremental_refresh", "customers_history_incremental"]),
+        (mart, ["sales_mart_refresh", "retail_reports_refresh", "publish_silver_release", "contract_change_impact"]),
         (synthetic, ["generate_customers", "generate_orders", "generate_payments", "inject_drift", "drift_absorption_check"]),
         (
             insight,
@@ -83,6 +87,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("tables_dir")
     run.add_argument("--output")
+    run.add_argument("--state")
     run.add_argument("--rows", type=int, default=20)
     land = sub.add_parser("land")
     land.add_argument("feed")
@@ -113,12 +118,19 @@ def main(argv: list[str] | None = None) -> int:
         landing.orders_medallion(spark, args.root, args.catalog, args.schema, args.location).show()
         return 0
 
-    result = JOBS[args.job](spark, args.tables_dir)
-    if args.job == "copy_verdict":
+    if args.state and "state" not in inspect.signature(JOBS[args.job]).parameters:
+        parser.error(f"{args.job} keeps no state")
+    result = JOBS[args.job](spark, args.tables_dir, **({"state": args.state} if args.state else {}))
+    checks = {
+        "copy_verdict": (require_all_passed, "NOT passed"),
+        "verify_landing": (nightly.require_landed, nightly.FAILED),
+    }
+    if args.job in checks:
+        require, failed = checks[args.job]
         try:
-            require_all_passed(result)
-        except CopyVerificationFailed as failure:
-            result.where("NOT passed").show(args.rows, truncate=False)
+            require(result)
+        except (CopyVerificationFailed, nightly.LandingFailed) as failure:
+            result.where(failed).show(args.rows, truncate=False)
             print(failure, file=sys.stderr)
             return 1
     if args.output:

@@ -24,10 +24,10 @@ DATE_PATTERN = (
     r"([ T]([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?\z"
 )
 # Instant: 'yyyy-mm-dd', or 'yyyy-mm-dd hh:mm:ss' with ' ' or 'T', optionally followed
-# by 'Z' or a '+hh:mm' / '-hh:mm' offset.  Without an offset the time is UTC.
+# by 'Z' or a '+hh:mm' / '-hh:mm' offset of up to 18 hours.  Without an offset the time is UTC.
 TIMESTAMP_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"([ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(Z|([+-])([0-9]{2}):([0-9]{2}))?)?\z"
+    r"([ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(Z|([+-])(0[0-9]|1[0-8]):([0-5][0-9]))?)?\z"
 )
 
 

@@ -16,8 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HEADER_ROW = -1
-#: What a failing landing looks like; files nobody announced, or announced without a digest, do not fail it.
-FAILING = ("MISSING", "SIZE_MISMATCH", "CONTENT_MISMATCH")
 
 
 def csv_line(fields: Column) -> Column:

@@ -27,6 +27,10 @@ FEEDS = (ORDERS, CUSTOMERS, PAYMENTS)
 RUN_LOG = ["feed", "day", "files", "records", "inserted", "updated", "table_rows"]
 
 
+#: A failing landing; files that nobody announced, or that were announced without a digest, do not fail it.
+FAILED = "status IN ('MISSING', 'SIZE_MISMATCH', 'CONTENT_MISMATCH')"
+
+
 class LandingFailed(RuntimeError):
     pass
 
@@ -39,7 +43,7 @@ def verify_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def require_landed(report: DataFrame) -> DataFrame:
     """Raise (a failing exit status for a job) when an announced file is missing or differs."""
-    failed = report.where(F.col("status").isin(*arrival.FAILING)).count()
+    failed = report.where(FAILED).count()
     if failed:
         raise LandingFailed(f"{failed} announced file(s) are missing or differ")
     return report

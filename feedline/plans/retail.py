@@ -1,13 +1,14 @@
 """Retail jobs over a folder of landed tables (``feed_files``, ``order_rows``,
 ``customer_rows``, ``payment_rows`` as Parquet).
 
-Each job takes ``(spark, tables_dir)`` and returns a DataFrame.  Jobs whose contract is
-to store a table write it under a fresh folder in the shared checkpoint folder (or at
-``output`` when given) and return the stored rows.
+Each job takes ``(spark, tables_dir)`` and returns a DataFrame.  Jobs that store a table write it to a fresh folder
+in the shared checkpoint folder, or replace the one of that name under ``output``, and return the stored rows.
 """
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from feedline.contracts import CUSTOMERS, ORDERS, PAYMENTS, Contract
 from feedline.operators import integrity, quality, revenue
 from feedline.operators.silver import silver, typed_records
 from feedline.sources.landed import feed_files, feed_records
+from feedline.sources.releases import Releases
 from feedline.sources.tables import new_run_dir, store_table
 
 
@@ -32,10 +34,18 @@ def typed_feed_records(
     return typed_records(files, feed_records(spark, tables_dir, contract.feed), contract, keep=keep)
 
 
+def replace_table(rows: DataFrame, name: str, output: str | None) -> DataFrame:
+    """Store a table and return it read back.  Under ``output`` it replaces the rows and columns of its earlier
+    version in one step (read it with ``Releases``); by default it goes to a fresh folder."""
+    spark = rows.sparkSession
+    if output is None:
+        return store_table(rows, new_run_dir(spark, name))
+    return Releases(spark, posixpath.join(output, name)).publish({name: rows})[name]
+
+
 def store_silver(spark: SparkSession, tables_dir: str, contract: Contract, output: str | None) -> DataFrame:
-    """Conform a feed and store its silver table under a fresh folder (or ``output``)."""
-    location = output or new_run_dir(spark, f"{contract.feed}_silver")
-    return store_table(silver_rows(spark, tables_dir, contract), location)
+    """Conform a feed and store its silver table."""
+    return replace_table(silver_rows(spark, tables_dir, contract), f"{contract.feed}_silver", output)
 
 
 def orders_silver(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -56,9 +66,7 @@ def payments_silver(spark: SparkSession, tables_dir: str, output: str | None = N
 def revenue_by_customer(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Gold: revenue and distinct orders per customer, stored, returned sorted."""
     gold = revenue.revenue_by_customer(silver_rows(spark, tables_dir, ORDERS))
-    location = output or new_run_dir(spark, "revenue_by_customer")
-    stored = store_table(gold, location)
-    return stored.orderBy(F.col("customer_id").asc_nulls_first())
+    return replace_table(gold, "revenue_by_customer", output).orderBy(F.col("customer_id").asc_nulls_first())
 
 
 def top_customers_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,7 +177,7 @@ def orders_quality_gate(spark: SparkSession, tables_dir: str, output: str | None
     ]
     result = quality.report(rows, rules).checkpoint()
     if result.where(~F.col("passed")).isEmpty():
-        store_table(rows, output or new_run_dir(spark, "orders_silver"))
+        replace_table(rows, "orders_silver", output)
     return result
 
 

@@ -45,7 +45,7 @@ def _date(v: str) -> str:
     )
 
 
-_TS = "([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(Z|([+-])([0-9]{2}):([0-9]{2}))?)?"
+_TS = "([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(Z|([+-])(0[0-9]|1[0-8]):([0-5][0-9]))?)?"
 
 
 def _timestamp(v: str) -> str:

@@ -14,6 +14,7 @@ under ``spark.sql.autoBroadcastJoinThreshold`` and shuffled-joined otherwise.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,6 +86,17 @@ def with_name_positions(files: DataFrame, names: list[str]) -> DataFrame:
     )
 
 
+def with_aliases(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    """The register with other names for contract columns resolved.  ``aliases`` maps a normalised header name to the
+    column it stands for; it counts in files whose header lacks that column, and its first occurrence is taken."""
+    for alias, column in aliases.items():
+        names = normalize_header(F.col("header"))
+        at = F.when(~F.array_contains(names, column), F.array_position(names, F.lit(alias)))
+        renamed = F.transform("header", lambda name, i: F.when(i + 1 == at, F.lit(column)).otherwise(name))
+        files = files.withColumn("header", F.when(at > 0, renamed).otherwise(F.col("header")))
+    return files
+
+
 def field_at(fields: Column, position: Column) -> Column:
     """The field at a 1-based position; NULL when the position is 0 (name absent), past
     the end of a short record, or the field is empty."""
