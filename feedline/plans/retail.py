@@ -7,8 +7,6 @@ in the shared checkpoint folder, or replace the one of that name under ``output`
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,8 @@ from feedline.contracts import CUSTOMERS, ORDERS, PAYMENTS, Contract
 from feedline.operators import integrity, quality, revenue
 from feedline.operators.silver import silver, typed_records
 from feedline.sources.landed import feed_files, feed_records
-from feedline.sources.releases import Releases
-from feedline.sources.tables import new_run_dir, store_table
+from feedline.sources.releases import replace_table
+from feedline.sources.tables import new_run_dir
 
 
 def silver_rows(spark: SparkSession, tables_dir: str, contract: Contract) -> DataFrame:
@@ -34,15 +32,6 @@ def typed_feed_records(
     return typed_records(files, feed_records(spark, tables_dir, contract.feed), contract, keep=keep)
 
 
-def replace_table(rows: DataFrame, name: str, output: str | None) -> DataFrame:
-    """Store a table and return it read back.  Under ``output`` it replaces the rows and columns of its earlier
-    version in one step (read it with ``Releases``); by default it goes to a fresh folder."""
-    spark = rows.sparkSession
-    if output is None:
-        return store_table(rows, new_run_dir(spark, name))
-    return Releases(spark, posixpath.join(output, name)).publish({name: rows})[name]
-
-
 def store_silver(spark: SparkSession, tables_dir: str, contract: Contract, output: str | None) -> DataFrame:
     """Conform a feed and store its silver table."""
     return replace_table(silver_rows(spark, tables_dir, contract), f"{contract.feed}_silver", output)

@@ -19,11 +19,12 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from urllib.parse import unquote, urlparse
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.functions.text import empty_as_null, normalize_header
@@ -159,15 +160,40 @@ def land_csv_folder(
 def raw_csv_records(
     spark: SparkSession, root: str, subfolder: str, glob: str = "*.csv", options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """``path, header, fields`` for every record: the record's values in its own file's
-    header order, cut or NULL-padded to the header's width (no names applied)."""
+    """``path, header, fields`` for every record: exactly its own fields, however many its file's header has, an
+    empty one as NULL (no names applied).
+
+    Spark's reader finds where records begin and end.  It is told to expect a single column, so it hands over the
+    text of every longer record, which is then split."""
     folder = root.rstrip("/") + "/" + subfolder.strip("/")
     headers = read_headers(list_files(spark, folder, glob), root, options).checkpoint()
-    width = headers.agg(F.max(F.size("header"))).first()[0] or 0
-    if width == 0:
+    if headers.isEmpty():
         return spark.createDataFrame([], "path string, header array<string>, fields array<string>")
-    records = scan_records(spark.read, folder, width, glob, options)
-    joined = records.join(headers, "file_path")
-    return joined.select(
-        F.col("relative_path").alias("path"), "header", F.slice("fields", 1, F.size("header")).alias("fields")
+    given = csv_options(options)
+    records = (
+        spark.read.options(**given)
+        .options(header="true", recursiveFileLookup="true", pathGlobFilter=glob, mode="PERMISSIVE", columnPruning="false", columnNameOfCorruptRecord="_record")
+        .schema("_only string, _record string")
+        .csv(folder)
+        .select(F.col("_metadata.file_path").alias("file_path"), "_only", "_record")
+    )
+    split = split_record(F.col("_record"), given.get("sep", given.get("delimiter", ",")), given.get("quote", '"'))
+    fields = F.transform(F.when(F.col("_record").isNull(), F.array("_only")).otherwise(split), empty_as_null)
+    return records.join(headers, "file_path").select(F.col("relative_path").alias("path"), "header", fields.alias("fields"))
+
+
+#: Stands for a separator outside quotes while a record is split: no text holds these two characters together.
+CUT = "\u0000\uffff"
+
+
+def split_record(record: Column, separator: str, quote: str) -> Column:
+    """The fields of a record's text.  Every second piece between quotes is outside them; only there do separators count."""
+    if not quote:
+        return F.split(record, re.escape(separator))
+    pieces = F.transform(
+        F.split(record, re.escape(quote)), lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(separator), F.lit(CUT))).otherwise(piece)
     )
+    fields = F.split(F.array_join(pieces, quote), CUT)
+    quoted = lambda f: (F.length(f) >= 2) & f.startswith(quote) & f.endswith(quote)
+    inner = lambda f: F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit(quote * 2), F.lit(quote))
+    return F.transform(fields, lambda f: F.when(quoted(f), inner(f)).otherwise(f))

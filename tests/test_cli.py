@@ -18,3 +18,4 @@ def test_run_writes_output_and_verdict_fails(spark, tables_dir, scratch):
     assert main(["run", "revenue_by_customer", tables_dir, "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
     assert main(["run", "copy_verdict", tables_dir, "--rows", "1"]) == 1
+    assert main(["run", "verify_landing", tables_dir, "--rows", "1"]) == 1

@@ -111,6 +111,8 @@ def test_cast_date(spark, raw, expected):
         ("05/03/2024 10:22", None),
         ("2024-02-30 10:00:00", None),
         ("2024-01-01 25:00:00", None),
+        ("2024-01-01 10:00:00+99:99", None),
+        ("2024-01-01 10:00:00+05:60", None),
     ],
 )
 def test_cast_timestamp_is_utc(spark, raw, expected):

@@ -6,6 +6,7 @@ from pyspark.sql import Row
 
 from feedline.plans import landing
 from feedline.sources import csv_landing
+from feedline.sources.releases import Releases
 
 
 def write(root, rel, text):
@@ -77,12 +78,22 @@ def test_landed_names_default_to_contract_then_first_seen(spark, scratch):
     assert out.first().orderid == "1" and out.first().order_id is None
 
 
+def test_bronze_stores_names_it_was_not_asked_for(spark, scratch):
+    output = os.path.join(scratch, "bronze")
+    for name in ("first", "second"):
+        write(scratch, f"{name}/landing/orders/d/f.csv", f"order_id,{name}\n1,x\n")
+        found = landing.orders_bronze(spark, os.path.join(scratch, name), output, columns=["order_id", "gone"])
+        assert found.collect() == [Row(source_path="landing/orders/d/f.csv", order_id="1", gone=None)]
+        stored = Releases(spark, os.path.join(output, "orders_bronze")).read("orders_bronze")
+        assert stored.first()[name] == "x" and stored.columns[-1] == name
+
+
 def test_record_copy_round_trip_and_verification(spark, scratch):
     write(scratch, "src/landing/orders/d/a.csv", "x,Y y\n 1 ,\"2,5\"\n3\n")
     write(scratch, "src/landing/orders/d/b.csv", "p\n")
     sink = os.path.join(scratch, "sink")
     copied = landing.copy_csv_records(spark, os.path.join(scratch, "src"), "orders", sink)
-    assert sorted(map(tuple, copied.collect())) == sorted([("landing/orders/d/a.csv", [" 1 ", "2,5"]), ("landing/orders/d/a.csv", ["3", None])])
+    assert sorted(map(tuple, copied.collect())) == sorted([("landing/orders/d/a.csv", [" 1 ", "2,5"]), ("landing/orders/d/a.csv", ["3"])])
     with open(os.path.join(sink, "landing/orders/d/a.csv", landing.SINK_FILE), encoding="utf-8") as handle:
         assert handle.readline() == "x,Y y\n"
     source = csv_landing.raw_csv_records(spark, os.path.join(scratch, "src"), "landing/orders").select("path", "fields")
@@ -95,6 +106,16 @@ def test_record_copy_round_trip_and_verification(spark, scratch):
     assert broken["landing/orders/d/a.csv"].missing == 1 and not broken["landing/orders/d/a.csv"].passed
 
 
+def test_copied_records_keep_exactly_their_own_fields(spark, scratch):
+    # made-up records: too short, too long, of one field, of none, and with quotes, separators and line ends
+    records = [["1"], ["1", "2", "3", "4", "5"], [None], ["x", None, None], [None, "a,\"b\",", " c\r\nd "], ["\"", "\"\""]]
+    quoted = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"'
+    lines = [",".join(map(quoted, r)) or '""' for r in records]
+    write(scratch, "src/landing/orders/d/a.csv", "\n".join(["x,y,z", *lines]) + "\n")
+    copied = landing.copy_csv_records(spark, os.path.join(scratch, "src"), "orders", os.path.join(scratch, "sink"))
+    assert sorted((r.fields for r in copied.collect()), key=repr) == sorted(records, key=repr)
+
+
 def test_export_writes_two_decimals_and_empty_nulls(spark, scratch):
     gold = spark.createDataFrame([(None, None, 3), (1, 1234567.5, 2)], "customer_id int, total_revenue double, order_count bigint")
     back = landing.export_revenue_csv(gold, os.path.join(scratch, "export"))
