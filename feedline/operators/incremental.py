@@ -262,7 +262,7 @@ def versions(records: DataFrame, key: str, attributes: Sequence[str]) -> DataFra
     return _segmented_versions(rows, key, attributes)
 
 
-def _history_rows(stored: DataFrame | None, new_records: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+def history_rows(stored: DataFrame | None, new_records: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """Rows of every key touched by ``new_records``: its stored current version (renumbered
     nothing, re-closed) followed by the versions the new records open."""
     cols = [key, "version", *attributes, "valid_from", "valid_to", "is_current"]
@@ -291,7 +291,7 @@ def merge_history(stored: DataFrame | None, new_records: DataFrame, key: str, at
     version seeds the sequence (keeping its number and start), new records open further
     versions, and the seed's ``valid_to`` closes at the next version's start."""
     cols = [key, "version", *attributes, "valid_from", "valid_to", "is_current"]
-    changed = _history_rows(stored, new_records, key, attributes)
+    changed = history_rows(stored, new_records, key, attributes)
     if stored is None:
         return changed
     touched = new_records.select(key).distinct()
@@ -346,8 +346,8 @@ def history_pending(
         layers = state.layers()
         stored = history_view(state, key)
         if not layers:
-            state.commit(_history_rows(None, new, key, attributes), batch.select("file_id"), "base")
+            state.commit(history_rows(None, new, key, attributes), batch.select("file_id"), "base")
         elif len(layers) > compact_every:
             state.commit(merge_history(stored, new, key, attributes), batch.select("file_id"), "base")
         else:
-            state.commit(_history_rows(stored, new, key, attributes), batch.select("file_id"), "delta")
+            state.commit(history_rows(stored, new, key, attributes), batch.select("file_id"), "delta")

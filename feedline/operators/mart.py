@@ -9,7 +9,7 @@ from feedline.functions.money import line_total, round_money
 
 
 def month_number(at) -> F.Column:
-    """Months since the year 0, in UTC."""
+    """Months since the year 0; any time zone will do, as long as both sides of a join use the same."""
     return (F.year(at) * 12 + F.month(at)).cast("int")
 
 

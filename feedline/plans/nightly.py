@@ -120,7 +120,7 @@ def customers_history_incremental(
     if not days.isEmpty():
         new = new_records(spark, tables_dir, CUSTOMERS, posixpath.join(folder, "records"), done, until)
         new = new.where(F.col("customer_id").isNotNull())
-        rows = incremental._history_rows(incremental.history_view(history, "customer_id"), new, "customer_id", HISTORY_ATTRIBUTES)
+        rows = incremental.history_rows(incremental.history_view(history, "customer_id"), new, "customer_id", HISTORY_ATTRIBUTES)
         # the changes are kept beside the rows of the merge, so one commit makes both visible
         rows = rows.checkpoint()
         since = F.lit(done).cast("date")
