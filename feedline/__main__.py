@@ -4,12 +4,16 @@
     python -m feedline run <job> <tables_dir> [--output DIR] [--state DIR] [--rows N]
     python -m feedline land <feed> <landing_root> --output DIR
     python -m feedline medallion <landing_root> <catalog> <schema> [--location DIR]
+    python -m feedline copy <source_root> <sink_root>
+    python -m feedline verify <source_root> <sink_root>
 
 ``run`` takes a folder of landed tables (``feed_files.parquet``, ``order_rows.parquet``,
 ...).  With ``--output`` the result is written as Parquet (to a folder that does not
 exist yet), otherwise shown.  ``--state`` names the folder in which an incremental job keeps
 its tables and its progress, so that the next run goes on from there.  ``copy_verdict`` ends with exit status 1
-when any folder fails, and ``verify_landing`` when an announced file is missing or differs.  Run it with ``python -m feedline`` (``SPARK_MASTER`` picks the master) or submit
+when any folder fails, and ``verify_landing`` when an announced file is missing or differs.
+``copy`` makes every file of one store exist in another, going on where an interrupted copy stopped; ``verify`` lists
+both and ends with exit status 1 when a source file is missing or has another size, or when the source is empty.  Run it with ``python -m feedline`` (``SPARK_MASTER`` picks the master) or submit
 it with ``spark-submit``; the session's ``spark.checkpoint.dir`` must name a shared
 folder.
 """
@@ -98,6 +102,11 @@ def main(argv: list[str] | None = None) -> int:
     medallion.add_argument("catalog")
     medallion.add_argument("schema")
     medallion.add_argument("--location")
+    for command in ("copy", "verify"):
+        stores = sub.add_parser(command)
+        stores.add_argument("source")
+        stores.add_argument("sink")
+        stores.add_argument("--rows", type=int, default=20)
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -109,7 +118,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = session()
     from feedline.operators.reconcile import CopyVerificationFailed, require_all_passed
-    from feedline.plans import landing
+    from feedline.plans import copying, landing
 
     if args.command == "land":
         landing.store_bronze(spark, args.root, args.feed, args.output)
@@ -118,6 +127,20 @@ def main(argv: list[str] | None = None) -> int:
         landing.orders_medallion(spark, args.root, args.catalog, args.schema, args.location).show()
         return 0
 
+    if args.command == "copy":
+        copying.resume_copy(spark, args.source, args.sink).where("moved_bytes > 0").show(args.rows, truncate=False)
+        return 0
+    if args.command == "verify":
+        check = copying.verify_stores(spark, args.source, args.sink)
+        print(f"source files: {check.source_files}, sink files: {check.sink_files}")
+        try:
+            check.require_passed()
+        except CopyVerificationFailed as failure:
+            check.failing.show(args.rows, truncate=False)
+            print(failure, file=sys.stderr)
+            return 1
+        return 0
+
     if args.state and "state" not in inspect.signature(JOBS[args.job]).parameters:
         parser.error(f"{args.job} keeps no state")
     result = JOBS[args.job](spark, args.tables_dir, **({"state": args.state} if args.state else {}))
