@@ -4,6 +4,7 @@
     python -m feedline run <job> <tables_dir> [--output DIR] [--state DIR] [--rows N]
     python -m feedline land <feed> <landing_root> --output DIR
     python -m feedline medallion <landing_root> <catalog> <schema> [--location DIR]
+    python -m feedline refresh-orders <tables_dir> --output DIR
     python -m feedline copy <source_root> <sink_root>
     python -m feedline verify <source_root> <sink_root>
 
@@ -12,7 +13,8 @@
 exist yet), otherwise shown.  ``--state`` names the folder in which an incremental job keeps
 its tables and its progress, so that the next run goes on from there.  ``copy_verdict`` ends with exit status 1
 when any folder fails, and ``verify_landing`` when an announced file is missing or differs.
-``copy`` makes every file of one store exist in another, going on where an interrupted copy stopped; ``verify`` lists
+``refresh-orders`` replaces the orders tables under ``--output`` with those of the landing folders that arrived complete,
+and ends with exit status 1 when it held a folder back.  ``copy`` makes every file of one store exist in another, going on where an interrupted copy stopped; ``verify`` lists
 both and ends with exit status 1 when a source file is missing or has another size, or when the source is empty.  Run it with ``python -m feedline`` (``SPARK_MASTER`` picks the master) or submit
 it with ``spark-submit``; the session's ``spark.checkpoint.dir`` must name a shared
 folder.
@@ -38,6 +40,7 @@ JOBS = {
                 "order_status_summary", "customer_order_summary", "payments_by_method_day", "order_payment_balance",
                 "hot_customer_share", "unpaid_orders", "orphan_payments", "orders_unknown_customer",
                 "referential_integrity_report", "silver_quality_report", "orders_quality_gate", "export_revenue_csv",
+                "revenue_restatements",
             ],
         ),
         (
@@ -58,13 +61,13 @@ JOBS = {
         ),
         (incremental, ["orders_silver_upsert", "customers_upsert", "payments_upsert", "customers_history"]),
         (nightly, ["verify_landing", "withdraw_damaged_files", "daily_incremental_refresh", "customers_history_incremental"]),
-        (mart, ["sales_mart_refresh", "retail_reports_refresh", "publish_silver_release", "contract_change_impact"]),
+        (mart, ["sales_mart_refresh", "retail_reports_refresh", "publish_silver_release", "contract_change_impact", "verified_orders_refresh"]),
         (synthetic, ["generate_customers", "generate_orders", "generate_payments", "inject_drift", "drift_absorption_check"]),
         (
             insight,
             [
                 "customer_identity_clusters", "feed_volume_anomalies", "value_format_drift",
-                "header_mapping_suggestions", "contract_driven_conform",
+                "header_mapping_suggestions", "contract_driven_conform", "feed_contract_proposal",
             ],
         ),
     ]
@@ -102,6 +105,10 @@ def main(argv: list[str] | None = None) -> int:
     medallion.add_argument("catalog")
     medallion.add_argument("schema")
     medallion.add_argument("--location")
+    refresh = sub.add_parser("refresh-orders")
+    refresh.add_argument("tables_dir")
+    refresh.add_argument("--output", required=True)
+    refresh.add_argument("--rows", type=int, default=20)
     for command in ("copy", "verify"):
         stores = sub.add_parser(command)
         stores.add_argument("source")
@@ -127,6 +134,13 @@ def main(argv: list[str] | None = None) -> int:
         landing.orders_medallion(spark, args.root, args.catalog, args.schema, args.location).show()
         return 0
 
+    if args.command == "refresh-orders":
+        held = mart.refresh_complete_folders(spark, args.tables_dir, args.output).read("held_files")
+        if held.isEmpty():
+            return 0
+        held.orderBy("path").show(args.rows, truncate=False)
+        print(f"{held.select('folder').distinct().count()} folder(s) held back", file=sys.stderr)
+        return 1
     if args.command == "copy":
         copying.resume_copy(spark, args.source, args.sink).where("moved_bytes > 0").show(args.rows, truncate=False)
         return 0

@@ -83,3 +83,21 @@ def verify_arrival(sent: DataFrame, files: DataFrame, records: Mapping[str, Data
     return both.join(digests, "file_id", "left").select(
         "path", F.coalesce("landed_feed", "feed").alias("feed"), "sent_bytes", "landed_bytes", "sent_records", "landed_records", status.alias("status")
     )
+
+
+def folder_of(path: Column) -> Column:
+    """A path up to its last ``/``."""
+    return F.regexp_replace(path, "/[^/]*$", "")
+
+
+def held_files(sent: DataFrame, files: DataFrame, records: DataFrame, feed: str) -> DataFrame:
+    """The files that keep their landing folder from being complete: ``folder, path, sent_bytes, landed_bytes, status``.
+
+    A folder is complete when something was announced for it and every announced file landed with its size.  Digests
+    are not compared.  Where nothing was announced, every landed file of the folder is listed."""
+    announced = sent.where(F.col("feed") == feed).withColumn("content_md5", F.lit(None).cast("string"))
+    report = verify_arrival(announced, files.where(F.col("feed") == feed), {feed: records}).withColumn("folder", folder_of(F.col("path")))
+    expected = announced.select(folder_of(F.col("path")).alias("folder")).distinct()
+    unexpected = report.join(expected, "folder", "left_anti")
+    columns = ["folder", "path", "sent_bytes", "landed_bytes", "status"]
+    return report.where("status IN ('MISSING', 'SIZE_MISMATCH')").select(*columns).unionByName(unexpected.select(*columns))

@@ -158,3 +158,31 @@ def key_share(typed_records: DataFrame, key: str, min_share: float = 0.01) -> Da
     return counts.where(F.col("records") >= F.lit(min_share * total)).select(
         key, "records", (F.col("records") / F.lit(float(total))).alias("share")
     ).where(F.col("share") >= F.lit(min_share))
+
+
+def revenue_restatements(order_records: DataFrame, files: DataFrame) -> DataFrame:
+    """How the revenue of each order month looked at the end of every month since, and what had changed.
+
+    ``order_records`` are typed records with ``landed_at``, ``files`` the feed's register, which sets the last
+    ``report_month``.  An order counts with its latest landed record.  Each record that closed a month stands until the
+    order's next one, so orders are summed by that span of months first, and only these few sums are repeated for
+    each month within it."""
+    position = F.struct("landed_at", "file_id", "row_no", month_of(F.col("order_date")).alias("order_month"), line_total(F.col("quantity"), F.col("unit_price")).alias("revenue"))
+    landed_month = month_of(utc_date(F.col("landed_at")))
+    closing = order_records.where("order_id IS NOT NULL").groupBy("order_id", landed_month.alias("since")).agg(F.max(position).alias("last"))
+    following = F.lead("since").over(Window.partitionBy("order_id").orderBy("since"))
+    spans = closing.select("since", following.alias("until"), "last.order_month", "last.revenue").groupBy("since", "until", "order_month").agg(
+        F.count("*").alias("orders"), F.sum("revenue").alias("revenue")
+    )
+    last_month = files.agg(month_of(utc_date(F.max("landed_at")))).first()[0]
+    end = F.coalesce(F.add_months("until", -1), F.lit(last_month).cast("date"))
+    months = F.explode(F.sequence("since", end, F.expr("INTERVAL 1 MONTH"))).alias("report_month")
+    reported = (
+        spans.select(months, "order_month", "orders", "revenue")
+        .groupBy("report_month", "order_month")
+        .agg(F.sum("orders").alias("orders"), round_money(F.sum("revenue")).alias("total_revenue"))
+    )
+    by_month = Window.partitionBy("order_month").orderBy("report_month")
+    is_previous = F.lag("report_month").over(by_month) == F.add_months("report_month", -1)
+    before = F.coalesce(F.when(is_previous, F.lag("total_revenue").over(by_month)), F.lit(0.0))
+    return reported.withColumn("change", round_money(F.col("total_revenue") - before))

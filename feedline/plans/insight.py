@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedline.contracts import CUSTOMERS
 from feedline.operators import insight, profile
+from feedline.operators.proposal import propose_contract
 from feedline.operators.silver import silver
 from feedline.plans.audit import FEEDS, declared_contracts, union_all
 from feedline.plans.retail import typed_feed_records
@@ -64,3 +65,10 @@ def contract_driven_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
             rows.select(F.lit(feed).alias("feed"), F.col(contract.key).cast("string").alias("key_value"), values.alias("values"))
         )
     return union_all(frames)
+
+
+def feed_contract_proposal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Propose a contract for every landed feed, partners' included: the columns its files carry and the type of their values."""
+    own = [propose_contract(feed_files(spark, tables_dir, c.feed), feed_records(spark, tables_dir, c.feed)) for c in FEEDS]
+    partners = propose_contract(*[read_table(spark, tables_dir, name) for name in ("partner_files", "partner_rows")])
+    return union_all([*own, partners])

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.contracts import CUSTOMERS, ORDERS, PAYMENTS, Contract
-from feedline.operators import revenue
+from feedline.operators import arrival, revenue
 from feedline.operators.mart import changed_values, sales_facts
 from feedline.operators.silver import silver
 from feedline.plans.audit import declared_contracts
 from feedline.plans.incremental import customers_history, customers_upsert, orders_silver_upsert, payments_upsert
+from feedline.plans.landing import landed_names, silver_from_bronze
 from feedline.plans.retail import silver_rows
-from feedline.sources.landed import feed_files, feed_records, with_aliases
+from feedline.sources.landed import bind_records, feed_files, feed_records, read_table, with_aliases
 from feedline.sources.releases import Releases
 from feedline.sources.tables import new_run_dir
 
@@ -119,3 +120,27 @@ def contract_change_impact(spark: SparkSession, tables_dir: str, aliases: Mappin
         impact = changed_values(before, after, contract.key, contract.names)
         found.append(impact.select(F.lit(feed).alias("feed"), "*"))
     return reduce(DataFrame.unionByName, found)
+
+
+def refresh_complete_folders(spark: SparkSession, tables_dir: str, output: str | None = None) -> Releases:
+    """Rebuild orders bronze, silver and gold from the landing folders that arrived complete, and hold the others back.
+
+    The folders are checked before any record is landed.  All tables are replaced together: ``orders_bronze``,
+    ``orders_silver``, ``revenue_by_customer`` and ``held_files``, which names the failing files of each held folder."""
+    tables = Releases(spark, output or new_run_dir(spark, "verified-orders"))
+    files, records = feed_files(spark, tables_dir, ORDERS.feed), feed_records(spark, tables_dir, ORDERS.feed)
+    held = arrival.held_files(read_table(spark, tables_dir, "sent_files"), files, records, ORDERS.feed)
+    data, stored = tables.stage({"held_files": held})
+    files = files.withColumn("folder", arrival.folder_of(F.col("path"))).join(stored["held_files"], "folder", "left_anti")
+    names = landed_names(files.select(F.col("path").alias("relative_path"), "header"), ORDERS.names)
+    bronze = bind_records(records, files, names, keep=("path",)).select(F.col("path").alias("source_path"), *names)
+    stored |= tables.stage({"orders_bronze": bronze}, data)[1]
+    stored |= tables.stage({"orders_silver": silver_from_bronze(stored["orders_bronze"], ORDERS)}, data)[1]
+    stored |= tables.stage({"revenue_by_customer": revenue.revenue_by_customer(stored["orders_silver"])}, data)[1]
+    tables.switch(data, list(stored))
+    return tables
+
+
+def verified_orders_refresh(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Revenue per customer from the orders of complete landing folders alone, rebuilt through bronze and silver."""
+    return refresh_complete_folders(spark, tables_dir, output).read("revenue_by_customer")

@@ -177,3 +177,11 @@ def export_revenue_csv(spark: SparkSession, tables_dir: str, sink: str | None =
 
     gold = revenue.revenue_by_customer(silver_rows(spark, tables_dir, ORDERS))
     return export(gold, sink or new_run_dir(spark, "revenue_export"))
+
+
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the revenue reported for each order month changed in later months, as late, corrected and moved orders landed."""
+    records = typed_records(
+        feed_files(spark, tables_dir, ORDERS.feed), feed_records(spark, tables_dir, ORDERS.feed), ORDERS, keep=("landed_at",), distinct=False
+    )
+    return revenue.revenue_restatements(records, feed_files(spark, tables_dir, ORDERS.feed))
