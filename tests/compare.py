@@ -10,7 +10,7 @@ import duckdb
 
 LANDED_TABLES = [
     "feed_files", "order_rows", "customer_rows", "payment_rows",
-    "source_objects", "sink_objects", "feed_columns",
+    "source_objects", "sink_objects", "feed_columns", "pages",
 ]
 
 
