@@ -50,7 +50,7 @@ def test_only_complete_folders_reach_the_tables(spark, scratch):
     assert sorted(r.customer_id for r in read("revenue_by_customer").collect()) == [1, 2, 3, 4, 5, 6]
 
 
-def test_complete_landings_give_the_full_revenue(spark, tables_dir, scratch):
+def test_no_record_of_a_held_folder_is_stored(spark, tables_dir, scratch):
     held = {r.folder for r in mart.refresh_complete_folders(spark, tables_dir, scratch + "/out").read("held_files").collect()}
     bronze = mart.Releases(spark, scratch + "/out").read("orders_bronze")
     assert held and not bronze.where(F.regexp_replace("source_path", "/[^/]*$", "").isin(*held)).count()
