@@ -20,7 +20,7 @@ from feedline.contracts import ORDERS
 from feedline.functions.text import empty_as_null, normalize_header
 from feedline.operators.silver import typed_records
 from feedline.sources import csv_landing
-from feedline.streaming.batches import read_committed, write_once
+from feedline.streaming.batches import batch_limit, read_committed, write_once
 
 RECORD_SCHEMA = "file_id long, row_no long, fields array<string>"
 # Landing folders keep files for a long time; the file source must not skip a file for
@@ -42,7 +42,7 @@ def bronze_stream(
     columns: Sequence[str],
     state: str,
     max_fields: int = 64,
-    files_per_batch: int = 50,
+    files_per_batch: int | None = None,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Append every record of each newly landed CSV file to a bronze table, bound by its
@@ -53,7 +53,7 @@ def bronze_stream(
     than cut fields.  ``options`` are Spark's CSV reader options."""
     folder = root.rstrip("/") + "/" + subfolder.strip("/")
     table = posixpath.join(state, "bronze")
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", MAX_FILE_AGE)
+    reader = spark.readStream.options(**batch_limit(files_per_batch)).option("maxFileAge", MAX_FILE_AGE)
     stream = csv_landing.scan_records(reader, folder, max_fields, "*.csv", options)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -85,18 +85,18 @@ def bronze_stream(
     return out.drop("batch_id")
 
 
-def record_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+def record_stream(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
     """Landed records (``file_id, row_no, fields``) as a stream of Parquet files."""
     return (
         spark.readStream.schema(RECORD_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**batch_limit(files_per_batch))
         .option("maxFileAge", MAX_FILE_AGE)
         .parquet(folder)
     )
 
 
 def daily_watermarked_stream(
-    spark: SparkSession, records_folder: str, files: DataFrame, state: str, delay_days: int = 3, files_per_batch: int = 50
+    spark: SparkSession, records_folder: str, files: DataFrame, state: str, delay_days: int = 3, files_per_batch: int | None = None
 ) -> DataFrame:
     """Daily order counts by order date with a per-file watermark: a file's watermark is
     the latest order date of all earlier files' records minus ``delay_days``; records

@@ -104,3 +104,13 @@ def test_bronze_stream_refuses_to_cut_wide_files(spark, scratch):
     write(root, "landing/orders/d1/w.csv", "a,b,c\n1,2,3\n", time.time() - 100)
     with pytest.raises(Exception, match="max_fields"):
         ingest.bronze_stream(spark, root, "landing/orders", ["a", "c"], state, max_fields=2)
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, scratch):
+    # 60 made-up files with one order each
+    root, state = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    for i in range(60):
+        write(root, f"landing/orders/d1/{i}.csv", f"order_id\n{i}\n", time.time() - 1000 + i)
+    landed = ingest.bronze_stream(spark, root, "landing/orders", ["order_id"], state)
+    assert sorted(int(r.order_id) for r in landed.collect()) == list(range(60))
+    assert spark.read.parquet(os.path.join(state, "bronze", "commits")).count() == 1
