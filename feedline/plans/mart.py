@@ -21,7 +21,7 @@ from feedline.plans.landing import landed_names, silver_from_bronze
 from feedline.plans.retail import silver_rows
 from feedline.sources.landed import bind_records, feed_files, feed_records, read_table, with_aliases
 from feedline.sources.releases import Releases
-from feedline.sources.tables import new_run_dir
+from feedline.sources.tables import new_run_dir, store_table
 
 FEEDS = (ORDERS, CUSTOMERS, PAYMENTS)
 #: Header names, as normalised, by which some senders call a contract column.
@@ -75,11 +75,15 @@ def retail_reports_refresh(spark: SparkSession, tables_dir: str, output: str | N
     return reports.read("reports")
 
 
-def release_silver(spark: SparkSession, tables_dir: str, contracts: Mapping[str, Contract], output: str) -> None:
+def conformed_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The silver rows of all feeds, stored, so that several releases of one run conform the landed records once."""
+    return {c.feed: store_table(silver_rows(spark, tables_dir, c), new_run_dir(spark, f"{c.feed}_conformed")) for c in FEEDS}
+
+
+def release_silver(spark: SparkSession, conformed: Mapping[str, DataFrame], contracts: Mapping[str, Contract], output: str) -> None:
     """Replace the silver tables of all feeds, rows and columns, in one step.  A contract may leave out columns of
     the feed's built-in one."""
-    tables = {c.feed: silver_rows(spark, tables_dir, c).select(*contracts[c.feed].names) for c in FEEDS}
-    Releases(spark, output).publish(tables)
+    Releases(spark, output).publish({feed: rows.select(*contracts[feed].names) for feed, rows in conformed.items()})
 
 
 def describe_release(spark: SparkSession, contracts: Mapping[str, Contract], output: str) -> DataFrame:
@@ -104,9 +108,10 @@ def publish_silver_release(spark: SparkSession, tables_dir: str, output: str | N
     declared = declared_contracts(spark, tables_dir)
     orders = declared["orders"]
     earlier = declared | {"orders": replace(orders, columns=tuple(c for c in orders.columns if c[0] != "currency"))}
+    conformed = conformed_feeds(spark, tables_dir)
     found = []
     for contracts in (earlier, declared):
-        release_silver(spark, tables_dir, contracts, folder)
+        release_silver(spark, conformed, contracts, folder)
         found.append(describe_release(spark, contracts, folder).checkpoint())
     return found[0].unionByName(found[1])
 

@@ -91,3 +91,14 @@ def test_aliases_change_only_files_that_lack_the_column(spark, data_root, scratc
     impact = {(r.feed, r.column_name): tuple(r)[2:] for r in mart.contract_change_impact(spark, tables).collect()}
     assert impact.pop(("orders", "quantity")) == (2, 3, 1, 0, 1)
     assert all(v == ((2, 3, 1, 0, 0) if feed == "orders" else (v[0], v[0], 0, 0, 0)) for (feed, _), v in impact.items())
+
+
+def test_two_releases_of_a_run_conform_each_feed_once(spark, scratch, monkeypatch):
+    conformed = []
+    monkeypatch.setattr(mart, "silver_rows", lambda s, d, contract: conformed.append(contract.feed) or retail.silver_rows(s, d, contract))
+    monkeypatch.setattr(mart, "declared_contracts", lambda *_: {c.feed: c for c in mart.FEEDS})
+    # made-up customer
+    tables = write_feeds(scratch, [(1, "customers", 1, [[7, "A", "", "IN", ""]])])
+    found = {(r.release, r.table_name): r.table_rows for r in mart.publish_silver_release(spark, tables).collect()}
+    assert found[1, "customers"] == found[2, "customers"] == 1
+    assert sorted(conformed) == ["customers", "orders", "payments"]
