@@ -106,6 +106,19 @@ def test_record_copy_round_trip_and_verification(spark, scratch):
     assert broken["landing/orders/d/a.csv"].missing == 1 and not broken["landing/orders/d/a.csv"].passed
 
 
+def test_a_verified_record_copy_lists_the_landed_files_once(spark, scratch, monkeypatch):
+    names = ["a b+c%20d#é.csv", "plain.csv", "header only.csv"]
+    for name in names:
+        write(scratch, f"src/landing/orders/d/{name}", "x,y\n" + ("" if "only" in name else "1,2\n1,2\n"))
+    listed = []
+    list_files = csv_landing.list_files
+    monkeypatch.setattr(csv_landing, "list_files", lambda *given: listed.append(given) or list_files(*given))
+    report = landing.copy_and_verify_records(spark, os.path.join(scratch, "src"), "orders", os.path.join(scratch, "sink"))
+    found = {r.path: (r.source_records, r.sink_records, r.passed) for r in report.collect()}
+    assert found == {f"landing/orders/d/{n}": (0, 0, False) if "only" in n else (2, 2, True) for n in names}
+    assert len(listed) == 1
+
+
 def test_copied_records_keep_exactly_their_own_fields(spark, scratch):
     # made-up records: too short, too long, of one field, of none, and with quotes, separators and line ends
     records = [["1"], ["1", "2", "3", "4", "5"], [None], ["x", None, None], [None, "a,\"b\",", " c\r\nd "], ["\"", "\"\""]]
