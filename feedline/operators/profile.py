@@ -84,16 +84,28 @@ def as_text(value: Column, data_type: str) -> Column:
 
 def column_profile(silver: DataFrame, contract: Contract) -> DataFrame:
     """Per contract column: rows, NULLs, distinct non-NULL values, min and max (in the
-    column's own order) written as text."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for name, _ in contract.columns:
+    column's own order) written as text.
+
+    Every value is counted once per column first.  A task holds the distinct values of its
+    partition, each by itself and not with the row's other columns."""
+    types = list(dict.fromkeys(t for _, t in contract.columns))
+    held = {t: f"value_{i}" for i, t in enumerate(types)}
+    entry = lambda i, name, own: F.struct(
+        F.lit(i).alias("column_no"), *((F.col(name) if t == own else F.lit(None)).cast(t).alias(held[t]) for t in types)
+    )
+    entries = silver.select(F.explode(F.array(*(entry(i, n, t) for i, (n, t) in enumerate(contract.columns)))).alias("e")).select("e.*")
+    values = entries.groupBy("column_no", *held.values()).agg(F.count(F.lit(1)).alias("n"))
+    zero = F.lit(0).cast("long")
+    aggs = [F.coalesce(F.sum(F.when(F.col("column_no") == 0, F.col("n"))), zero).alias("_rows")]
+    for i, (name, data_type) in enumerate(contract.columns):
+        value = F.when(F.col("column_no") == i, F.col(held[data_type]))
         aggs += [
-            F.count(F.col(name)).alias(f"{name}__nn"),
-            F.count_distinct(F.col(name)).alias(f"{name}__d"),
-            F.min(F.col(name)).alias(f"{name}__min"),
-            F.max(F.col(name)).alias(f"{name}__max"),
+            F.coalesce(F.sum(F.when(value.isNotNull(), F.col("n"))), zero).alias(f"{name}__nn"),
+            F.count(value).alias(f"{name}__d"),
+            F.min(value).alias(f"{name}__min"),
+            F.max(value).alias(f"{name}__max"),
         ]
-    row = silver.agg(*aggs)
+    row = values.agg(*aggs)
     stacked = F.explode(
         F.array(
             *[

@@ -12,7 +12,7 @@ from feedline.contracts import BUILT_IN, CUSTOMERS, ORDERS, PAYMENTS, contracts_
 from feedline.operators import audit, profile
 from feedline.operators.conform import conform_typed
 from feedline.plans.retail import silver_rows, typed_feed_records
-from feedline.sources.landed import bind_records, feed_files, feed_records, read_table
+from feedline.sources.landed import bind_records, feed_files, feed_records, read_table, tasks_by_records
 from feedline.sources.tables import new_run_dir, store_table
 
 FEEDS = (ORDERS, CUSTOMERS, PAYMENTS)
@@ -165,7 +165,8 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact profile of every contract column: rows, NULLs, distinct values, minimum and maximum as text."""
     frames = []
     for feed, contract in declared_contracts(spark, tables_dir).items():
-        frames.append(profile.column_profile(silver_rows(spark, tables_dir, contract), contract))
+        rows = silver_rows(spark, tables_dir, contract).repartition(tasks_by_records(spark, tables_dir, feed), contract.key)
+        frames.append(profile.column_profile(rows, contract))
     return union_all(frames)
 
 
