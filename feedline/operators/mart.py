@@ -49,12 +49,15 @@ def sales_facts(orders: DataFrame, payments: DataFrame, history: DataFrame) -> D
     )
 
 
-def changed_values(before: DataFrame, after: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def changed_values(before: DataFrame, after: DataFrame, key: str, columns: list[str], tasks: int | None = None) -> DataFrame:
     """One row for each column: how two versions of a table with one row per key (NULL one key) differ.
 
-    Both versions are grouped by key once; no key is compared with another."""
+    Both versions are grouped by key once; no key is compared with another.  The keys are spread over ``tasks``, which
+    bounds what a task sorts, or over Spark's default number."""
     tagged = lambda rows, name: rows.select(key, F.struct(*columns).alias(name))
     side = tagged(before, "old").unionByName(tagged(after, "new"), allowMissingColumns=True)
+    if tasks:
+        side = side.repartition(tasks, key)
     keys = side.groupBy(key).agg(F.first("old", ignorenulls=True).alias("old"), F.first("new", ignorenulls=True).alias("new"))
     both = F.col("old").isNotNull() & F.col("new").isNotNull()
     differs = [F.count_if(both & ~F.col("old")[c].eqNullSafe(F.col("new")[c])).alias(f"changed_{i}") for i, c in enumerate(columns)]

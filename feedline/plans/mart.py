@@ -19,7 +19,7 @@ from feedline.plans.audit import declared_contracts
 from feedline.plans.incremental import customers_history, customers_upsert, orders_silver_upsert, payments_upsert
 from feedline.plans.landing import landed_names, silver_from_bronze
 from feedline.plans.retail import silver_rows
-from feedline.sources.landed import bind_records, feed_files, feed_records, read_table, with_aliases
+from feedline.sources.landed import bind_records, feed_files, feed_records, read_table, tasks_by_records, with_aliases
 from feedline.sources.releases import Releases
 from feedline.sources.tables import new_run_dir, store_table
 
@@ -122,7 +122,7 @@ def contract_change_impact(spark: SparkSession, tables_dir: str, aliases: Mappin
     for feed, contract in sorted(declared_contracts(spark, tables_dir).items()):
         files, records = feed_files(spark, tables_dir, feed), feed_records(spark, tables_dir, feed)
         before, after = silver(files, records, contract), silver(with_aliases(files, aliases.get(feed, {})), records, contract)
-        impact = changed_values(before, after, contract.key, contract.names)
+        impact = changed_values(before, after, contract.key, contract.names, tasks_by_records(spark, tables_dir, feed))
         found.append(impact.select(F.lit(feed).alias("feed"), "*"))
     return reduce(DataFrame.unionByName, found)
 

@@ -22,7 +22,7 @@ def test_plan_has_no_pairwise_join_or_python_rows(spark, data_root, name):
     assert not [word for word in FORBIDDEN if word in plan], plan
 
 
-@pytest.mark.parametrize("job", [audit.column_profile])
+@pytest.mark.parametrize("job", [audit.column_profile, mart.contract_change_impact])
 def test_tasks_grow_with_the_records_of_a_feed(spark, scratch, monkeypatch, job):
     monkeypatch.setattr(landed, "RECORDS_PER_TASK", 2)
     # made-up orders: 13 records ask for 7 tasks
