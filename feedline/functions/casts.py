@@ -2,8 +2,9 @@
 
 Spark 4 runs with ANSI mode on, where a plain ``cast`` throws on bad input, and
 ``try_cast`` alone is stricter than the legacy cast for integers (``'1.0'`` -> NULL).
-Each cast here first checks the text against the exact accepted form and only then
-converts it, so the result does not depend on the session's ANSI setting.
+Each cast here takes out the text that has exactly the accepted form, which is empty
+otherwise, and converts that, so the result does not depend on the session's ANSI setting.
+Feeds hold many values, so each is matched against its pattern once.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Calendar date: year-month-day, one- or two-digit month and day, optionally followed
 # by a time of day.
 DATE_PATTERN = (
-    r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
+    r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})"
     r"([ T]([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?\z"
 )
 # Instant: 'yyyy-mm-dd', or 'yyyy-mm-dd hh:mm:ss' with ' ' or 'T', optionally followed
@@ -33,42 +34,31 @@ TIMESTAMP_PATTERN = (
 
 def to_int(text: Column) -> Column:
     """32-bit integer; a value beyond 32 bits, or any other text, gives NULL."""
-    whole = F.regexp_extract(text, INT_PATTERN, 1)
-    return F.when(text.rlike(INT_PATTERN), whole.try_cast("int"))
+    return F.regexp_extract(text, INT_PATTERN, 1).try_cast("int")
 
 
 def to_double(text: Column) -> Column:
     """Double from decimal text (optional sign, fraction, exponent); other text gives NULL."""
-    return F.when(text.rlike(DOUBLE_PATTERN), text.try_cast("double"))
+    return F.regexp_extract(text, DOUBLE_PATTERN, 0).try_cast("double")
 
 
 def to_date(text: Column) -> Column:
     """Impossible dates such as 2024-02-30 give NULL."""
-    year = F.regexp_extract(text, DATE_PATTERN, 1)
-    month = F.lpad(F.regexp_extract(text, DATE_PATTERN, 2), 2, "0")
-    day = F.lpad(F.regexp_extract(text, DATE_PATTERN, 3), 2, "0")
-    iso = F.concat_ws("-", year, month, day)
-    return F.when(text.rlike(DATE_PATTERN), iso.try_cast("date"))
+    return F.regexp_extract(text, DATE_PATTERN, 1).try_cast("date")
 
 
 def to_timestamp_utc(text: Column) -> Column:
     """Instant independent of the session time zone: wall time is read as UTC and an
     explicit offset is subtracted ('10:00:00+05:30' is 04:30 UTC)."""
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TIMESTAMP_PATTERN, i)
-
-    day = part(1).try_cast("date")
-    has_time = part(2) != ""
-    hour = F.when(has_time, part(3).cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, part(4).cast("int")).otherwise(F.lit(0))
-    second = F.when(has_time, part(5).cast("int")).otherwise(F.lit(0))
-    has_offset = part(7) != ""
-    offset = F.when(
-        has_offset,
-        F.when(part(7) == "-", F.lit(-1)).otherwise(F.lit(1))
-        * (part(8).cast("int") * 3600 + part(9).cast("int") * 60),
-    ).otherwise(F.lit(0))
+    def number(at: int) -> Column:
+        """The two digits at a place of the fixed form; 0 where the text has ended."""
+        return F.coalesce(F.substring(text, at, 2).try_cast("int"), F.lit(0))
+
+    day = F.substring(text, 1, 10).try_cast("date")
+    hour, minute, second = number(12), number(15), number(18)
+    sign = F.when(F.substring(text, 20, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset = sign * (number(21) * 3600 + number(24) * 60)
     valid = (
         text.rlike(TIMESTAMP_PATTERN)
         & day.isNotNull()

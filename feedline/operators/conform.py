@@ -60,11 +60,11 @@ def cleansed(value: Column) -> Column:
 
 
 def cleanse_and_cast(df: DataFrame, contract: Contract, keep: Sequence[str] = ()) -> DataFrame:
-    """One projection: every contract column cleansed, then cast to its type."""
-    return df.select(
-        *keep,
-        *[cast_to(cleansed(F.col(n)), t).alias(n) for n, t in contract.columns],
-    )
+    """Every contract column cleansed, then cast to its type.
+
+    These are two projections, so that a cast which looks at its text more than once doesn't cleanse it again."""
+    clean = df.select(*keep, *[cleansed(F.col(n)).alias(n) for n in contract.names])
+    return clean.select(*keep, *[cast_to(F.col(n), t).alias(n) for n, t in contract.columns])
 
 
 def cleanse_selected(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -42,3 +42,12 @@ def test_profile_holds_each_value_without_the_rest_of_its_row(spark):
     assert found["order_date"] == (2, 2, 0, None, None) and found["status"] == (2, 1, 1, "PAID", "PAID")
     empty = {tuple(r)[2:] for r in column_profile(orders.limit(0), ORDERS).collect()}
     assert empty == {(0, 0, 0, None, None)}
+
+
+def test_each_value_is_cleansed_once(spark):
+    from feedline.contracts import PAYMENTS
+    from feedline.operators.conform import cleanse_and_cast
+
+    texts = spark.createDataFrame([("1", "2", "9.5", "card", "2024-01-02")], PAYMENTS.names)
+    plan = cleanse_and_cast(texts, PAYMENTS)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == len(PAYMENTS.names)
