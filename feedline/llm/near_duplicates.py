@@ -282,11 +282,10 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
         wanted.destroy()
         return links
 
-    links = verified(pairs(None))
-    components = connected_components(links)
-    links = links.unionByName(verified(pairs(components.checkpoint())))
+    components = connected_components(verified(pairs(None))).checkpoint()
+    links = verified(pairs(components))
     shared.destroy()
-    components = connected_components(links)
+    components = connected_components(links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
     classes = (
         members.groupBy("set_id").agg(F.min("doc_id").alias("smallest_id"))

@@ -28,3 +28,12 @@ def test_matches_union_find(spark):
     got = connected_components(spark.createDataFrame(rows, "a long, b long")).collect()
     assert {x.node: x.component for x in got} == union_find(edges) and len(got) == len(union_find(edges))
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_components_given_as_edges_take_no_step(spark, monkeypatch):
+    edges = spark.createDataFrame([(i % 7, i) for i in range(7, 300)], "a long, b long")
+    stored, checkpoint = [], type(edges).checkpoint
+    monkeypatch.setattr(type(edges), "checkpoint", lambda df, *args: stored.append(df) or checkpoint(df, *args))
+    got = connected_components(edges).collect()
+    assert {x.node: x.component for x in got} == {i: i % 7 for i in range(300)}
+    assert len(stored) == 1
