contract_change_impact: conform files without an alias once

Symptom: the comparison shuffled 353 MB and read 394 MB of shuffled rows for 0.05 GB of input.
Evidence: every record was conformed and sent by key twice, before and after the aliases, and both copies were sent once more to be compared, though aliases count in few files.
Fix: files in which no alias counts are conformed once and their rows are shared by both versions; only the other files are conformed twice.
Effect: at 1 GB of input CPU 1378 -> 1162 s, shuffle 3.63 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.10 GB, longest task 34 -> 37 s, peak JVM execution memory of a task 872 -> 336 MB; at 6 GB of input CPU 7758 -> 4891 s, shuffle 27.53 -> 16.50 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.65 GB, longest task 84 -> 76 s, peak JVM execution memory of a task 1242 -> 671 MB; with hot keys, at 1 GB of input CPU 1338 -> 888 s, shuffle 3.63 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.10 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 872 -> 336 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedline.functions.money import line_total, round_money
+from feedline.operators.conform import ordering_struct
 
 
 def month_number(at) -> F.Column:
@@ -49,18 +50,22 @@ def sales_facts(orders: DataFrame, payments: DataFrame, history: DataFrame) -> D
     )
 
 
-def changed_values(before: DataFrame, after: DataFrame, key: str, columns: list[str], tasks: int | None = None) -> DataFrame:
+def changed_values(
+    shared: DataFrame, before: DataFrame, after: DataFrame, key: str, columns: list[str], tasks: int | None = None
+) -> DataFrame:
     """One row for each column: how two versions of a table with one row per key (NULL one key) differ.
 
-    Both versions are grouped by key once; no key is compared with another.  The keys are spread over ``tasks``, which
-    bounds what a task sorts, or over Spark's default number."""
-    tagged = lambda rows, name: rows.select(key, F.struct(*columns).alias(name))
-    side = tagged(before, "old").unionByName(tagged(after, "new"), allowMissingColumns=True)
+    The old version is made of ``shared`` and ``before``, the new one of ``shared`` and ``after``; a key in both parts has
+    the first of its rows by ``columns``, ascending, NULLs last.  All rows are grouped by key once; no key is compared
+    with another.  The keys are spread over ``tasks``, which bounds what a task sorts, or over Spark's default number."""
+    part = lambda rows, old, new: rows.select(*columns, F.lit(old).alias("in_old"), F.lit(new).alias("in_new"))
+    rows = part(shared, True, True).unionByName(part(before, True, False)).unionByName(part(after, False, True))
     if tasks:
-        side = side.repartition(tasks, key)
-    keys = side.groupBy(key).agg(F.first("old", ignorenulls=True).alias("old"), F.first("new", ignorenulls=True).alias("new"))
+        rows = rows.repartition(tasks, key)
+    first = lambda flag: F.min(F.when(F.col(flag), ordering_struct(columns)))
+    keys = rows.groupBy(key).agg(first("in_old").alias("old"), first("in_new").alias("new"))
     both = F.col("old").isNotNull() & F.col("new").isNotNull()
-    differs = [F.count_if(both & ~F.col("old")[c].eqNullSafe(F.col("new")[c])).alias(f"changed_{i}") for i, c in enumerate(columns)]
+    differs = [F.count_if(both & ~F.col("old")[c]["v"].eqNullSafe(F.col("new")[c]["v"])).alias(f"changed_{i}") for i, c in enumerate(columns)]
     totals = keys.agg(
         F.count("old").alias("rows_before"), F.count("new").alias("rows_after"),
         F.count_if(F.col("old").isNull()).alias("added_keys"), F.count_if(F.col("new").isNull()).alias("removed_keys"), *differs,

@@ -19,7 +19,7 @@ from feedline.plans.audit import declared_contracts
 from feedline.plans.incremental import customers_history, customers_upsert, orders_silver_upsert, payments_upsert
 from feedline.plans.landing import landed_names, silver_from_bronze
 from feedline.plans.retail import silver_rows
-from feedline.sources.landed import bind_records, feed_files, feed_records, read_table, tasks_by_records, with_aliases
+from feedline.sources.landed import bind_records, feed_files, feed_records, has_alias, read_table, tasks_by_records, with_aliases
 from feedline.sources.releases import Releases
 from feedline.sources.tables import new_run_dir, store_table
 
@@ -117,12 +117,17 @@ def publish_silver_release(spark: SparkSession, tables_dir: str, output: str | N
 
 
 def contract_change_impact(spark: SparkSession, tables_dir: str, aliases: Mapping[str, Mapping[str, str]] = ALIASES) -> DataFrame:
-    """Show what header aliases would change in the conformed rows of every feed, before they are released."""
+    """Show what header aliases would change in the conformed rows of every feed, before they are released.
+
+    Files in which no alias counts give the same rows before and after, so they are conformed once."""
     found = []
     for feed, contract in sorted(declared_contracts(spark, tables_dir).items()):
         files, records = feed_files(spark, tables_dir, feed), feed_records(spark, tables_dir, feed)
-        before, after = silver(files, records, contract), silver(with_aliases(files, aliases.get(feed, {})), records, contract)
-        impact = changed_values(before, after, contract.key, contract.names, tasks_by_records(spark, tables_dir, feed))
+        renames = aliases.get(feed, {})
+        changed = has_alias(F.col("header"), renames)
+        shared, before = (silver(files.where(part), records, contract) for part in (~changed, changed))
+        after = silver(with_aliases(files.where(changed), renames), records, contract)
+        impact = changed_values(shared, before, after, contract.key, contract.names, tasks_by_records(spark, tables_dir, feed))
         found.append(impact.select(F.lit(feed).alias("feed"), "*"))
     return reduce(DataFrame.unionByName, found)
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,6 +108,13 @@ def with_aliases(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     return files
 
 
+def has_alias(header: Column, aliases: Mapping[str, str]) -> Column:
+    """Whether :func:`with_aliases` changes a header: it lacks a column that one of its names stands for."""
+    names = normalize_header(header)
+    counts = [F.array_contains(names, alias) & ~F.array_contains(names, column) for alias, column in aliases.items()]
+    return F.coalesce(reduce(Column.__or__, counts, F.lit(False)), F.lit(False))
+
+
 def field_at(fields: Column, position: Column) -> Column:
     """The field at a 1-based position; NULL when the position is 0 (name absent), past
     the end of a short record, or the field is empty."""

@@ -93,6 +93,28 @@ def test_aliases_change_only_files_that_lack_the_column(spark, data_root, scratc
     assert all(v == ((2, 3, 1, 0, 0) if feed == "orders" else (v[0], v[0], 0, 0, 0)) for (feed, _), v in impact.items())
 
 
+def test_files_without_aliases_are_conformed_once(spark, data_root, scratch, monkeypatch):
+    """Order 5 and the customer without an id come in files with and without an alias."""
+    conformed, silver = [], mart.silver
+    monkeypatch.setattr(mart, "silver", lambda files, *args: conformed.extend(f.file_id for f in files.collect()) or silver(files, *args))
+    qty = ["Qty" if n == "quantity" else n for n in HEADERS["orders"]]
+    mail = ["E-Mail" if n == "email" else n for n in HEADERS["customers"]]
+    # made-up orders and customers
+    tables = write_feeds(scratch, [
+        (1, "orders", 1, [order(5, quantity=8), order(5, quantity=8), order(6), order("")]),
+        (2, "orders", 2, [order(5, quantity=7), order(7)], qty),
+        (3, "customers", 1, [["", "A", "b@x.test", "IN", ""], [1, "B", "", "IN", ""]]),
+        (4, "customers", 2, [["", "A", "a@x.test", "IN", ""]], mail),
+    ])
+    spark.read.parquet(f"{data_root}/sf0.001/feed_columns.parquet").write.parquet(f"{tables}/feed_columns.parquet")
+    impact = {(r.feed, r.column_name): tuple(r)[2:] for r in mart.contract_change_impact(spark, tables).collect()}
+    assert sorted(conformed) == [1, 2, 2, 3, 4, 4]
+    # without the alias the quantity 8 comes before the missing one, with it 7 comes before 8; order 7 gains its quantity
+    assert impact.pop(("orders", "quantity")) == (3, 3, 0, 0, 2) and impact.pop(("customers", "email")) == (2, 2, 0, 0, 1)
+    counts = {"orders": 3, "customers": 2, "payments": 0}
+    assert all(v == (counts[feed], counts[feed], 0, 0, 0) for (feed, _), v in impact.items())
+
+
 def test_two_releases_of_a_run_conform_each_feed_once(spark, scratch, monkeypatch):
     conformed = []
     monkeypatch.setattr(mart, "silver_rows", lambda s, d, contract: conformed.append(contract.feed) or retail.silver_rows(s, d, contract))
