@@ -50,11 +50,13 @@ def require_landed(report: DataFrame) -> DataFrame:
 
 
 def new_records(
-    spark: SparkSession, tables_dir: str, contract: Contract, folder: str, after: dt.date | None, until: dt.date | None
+    spark: SparkSession, tables_dir: str, contract: Contract, folder: str, after: dt.date | None, until: dt.date | None, distinct: bool = True
 ) -> DataFrame:
-    """The feed's typed records of the days after ``after``, once all landed files are laid out by day."""
+    """The feed's typed records of the days after ``after``, once all landed files are laid out by day.
+
+    ``distinct`` collapses a record stored twice; a caller that keeps one record per key anyway may skip it."""
     register, records = feed_files(spark, tables_dir, contract.feed), feed_records(spark, tables_dir, contract.feed)
-    typed_for = lambda files: typed_records(register.join(files, "file_id", "left_semi"), records, contract, keep=("landed_at",))
+    typed_for = lambda files: typed_records(register.join(files, "file_id", "left_semi"), records, contract, keep=("landed_at",), distinct=distinct)
     by_day = RecordsByDay(spark, folder)
     by_day.add(register, typed_for)
     return by_day.read(typed_for(register).schema, after, until)
@@ -75,13 +77,14 @@ def merge_days(spark: SparkSession, tables_dir: str, contract: Contract, folder:
     days = between(files, "day", done, until).groupBy("day").agg(F.count("*").alias("files"))
     if days.isEmpty():
         return state.log()
-    new = new_records(spark, tables_dir, contract, posixpath.join(folder, "records", contract.feed), done, until)
+    new = new_records(spark, tables_dir, contract, posixpath.join(folder, "records", contract.feed), done, until, distinct=False)
+    landed = new.select(F.col(DAY).alias("day"), "file_id", "row_no").distinct()  # copies of a record count once
     kept = new.where(F.col(key).isNotNull()) if contract.drop_null_key else new
     states = daily.day_states(kept, key, payload).checkpoint()
     changes = daily.day_changes(states, incremental.upsert_view(state, key, payload), key, payload)
     running = F.sum("inserted").over(Window.orderBy("day"))  # one row for each day
     entries = (
-        days.join(new.groupBy(F.col(DAY).alias("day")).agg(F.count("*").alias("records")), "day", "left")
+        days.join(landed.groupBy("day").agg(F.count("*").alias("records")), "day", "left")
         .join(changes.withColumnRenamed(DAY, "day"), "day", "left")
         .fillna(0, ["records", "inserted", "updated"])
         .select(F.lit(contract.feed).alias("feed"), "*", (running + rows_before).alias("table_rows"))

@@ -92,6 +92,18 @@ def test_run_log_worked_out_by_hand(spark, three_days, scratch):
     assert rows(nightly.daily_incremental_refresh(spark, three_days, state)) == want
 
 
+def test_copies_of_a_record_count_once_without_a_shuffle_of_records(spark, three_days, monkeypatch):
+    # every made-up order record is stored twice
+    path = os.path.join(three_days, "order_rows.parquet")
+    records = pd.read_parquet(path)
+    pd.concat([records, records]).to_parquet(path, index=False)
+    plans, typed = [], nightly.typed_records
+    monkeypatch.setattr(nightly, "typed_records", lambda *args, **named: plans.append(typed(*args, **named)) or plans[-1])
+    log = rows(nightly.daily_incremental_refresh(spark, three_days))
+    assert [r for r in log if r[0] == "orders"] == [("orders", day(1), 1, 3, 2, 0, 2), ("orders", day(2), 1, 2, 0, 1, 2), ("orders", day(4), 2, 5, 1, 0, 3)]
+    assert plans and not any("row_no" in line for p in plans for line in p._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line)
+
+
 def test_nightly_tables_equal_the_upserts(spark, tables_dir, scratch):
     nightly.daily_incremental_refresh(spark, tables_dir, scratch, until=dt.date(2024, 5, 20))
     log = nightly.daily_incremental_refresh(spark, tables_dir, scratch)
